@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from airshed import config
 from airshed.operators import cleaning, features, reports, series, spatial, windows
+from airshed.models import linear
+from airshed.plans import serve
 from airshed.plans.prepare import PrepareRun, trailing_months as _trailing_months
+from airshed.plans.serve import ServeRun
+from airshed.plans.train import TrainRun
 from airshed.session import apply_job_conf, job_dir
 from airshed.sources import archive, catalog, responses
 from airshed.sources.store import save_table
@@ -245,3 +249,107 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def superseded_corrections(spark: SparkSession, root: str) -> DataFrame:
     apply_job_conf(spark)
     return reports.superseded_corrections(read_table(spark, root, "readings"))
+
+
+# Serving -----------------------------------------------------------------
+
+
+def _serve(spark: SparkSession, root: str, name: str) -> ServeRun:
+    return ServeRun(spark, root, out_dir=job_dir(spark, name))
+
+
+def geocode_requests(spark: SparkSession, root: str) -> DataFrame:
+    return _serve(spark, root, "geocode_requests").geo
+
+
+def pollution_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return _serve(spark, root, "pollution_hourly").pollution
+
+
+def recent_pollution(spark: SparkSession, root: str) -> DataFrame:
+    return _serve(spark, root, "recent_pollution").recent
+
+
+def hourly_grid(spark: SparkSession, root: str) -> DataFrame:
+    return _serve(spark, root, "hourly_grid").grid
+
+
+def interpolate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return _serve(spark, root, "interpolate_gaps").filled
+
+
+def last_n_hours(spark: SparkSession, root: str) -> DataFrame:
+    return _serve(spark, root, "last_n_hours").last
+
+
+def forecast_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return _serve(spark, root, "forecast_weather_hourly").weather
+
+
+def request_status(spark: SparkSession, root: str) -> DataFrame:
+    return _serve(spark, root, "request_status").status
+
+
+def horizon_times(spark: SparkSession, root: str) -> DataFrame:
+    return _serve(spark, root, "horizon_times").horizons
+
+
+def serving_features(spark: SparkSession, root: str) -> DataFrame:
+    return _serve(spark, root, "serving_features").features()
+
+
+def latest_window(spark: SparkSession, root: str) -> DataFrame:
+    return serve.latest_window(_serve(spark, root, "latest_window").features())
+
+
+def forecast_aqi(spark: SparkSession, root: str) -> DataFrame:
+    return _serve(spark, root, "forecast_aqi").forecast()
+
+
+def export_forecast(spark: SparkSession, root: str) -> DataFrame:
+    run = _serve(spark, root, "export_forecast")
+    return serve.write_forecast_json(run.forecast(), f"{run.out_dir}/forecast_json")
+
+
+# Training and evaluation --------------------------------------------------
+
+
+def _train(spark: SparkSession, root: str, name: str) -> TrainRun:
+    return TrainRun(spark, root, out_dir=job_dir(spark, name))
+
+
+def split_windows(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "split_windows").split
+
+
+def chronological_split(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "chronological_split").chronological()
+
+
+def fit_linear_forecaster(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "fit_linear_forecaster").weights
+
+
+def predict_windows(spark: SparkSession, root: str) -> DataFrame:
+    run = _train(spark, root, "predict_windows")
+    return linear.predict(run.windows, run.weights)
+
+
+def forecast_rmse(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "forecast_rmse").rmse()
+
+
+def rmse_by_horizon(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "rmse_by_horizon").rmse_by_horizon()
+
+
+def persistence_baseline(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "persistence_baseline").persistence_rmse()
+
+
+def backtest_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "backtest_monthly").backtest()
+
+
+def train_only_scaler(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "train_only_scaler").train_only_scaler()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -36,12 +38,37 @@ def local_session(app: str = "airshed", cores: int | str = "*", shuffle_partitio
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime settings the jobs rely on to an existing session."""
+    """Apply the runtime settings the jobs rely on to an existing session,
+    and make this package importable in the session's Python workers."""
     for k, v in JOB_CONF.items():
         try:
             spark.conf.set(k, v)
         except Exception:  # a static setting on a shared session stays as it is
             pass
+    ship_package(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per Spark application, as
+    ``--py-files`` would, so that model stages can run in Python workers."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="airshed-pyfiles-")
+    archive = os.path.join(folder, "airshed.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
 
 
 def shared_dir(spark: SparkSession) -> str:
