@@ -160,6 +160,21 @@ def rows_in_windows(features: DataFrame, anchors: DataFrame) -> DataFrame:
     return flagged.where(~F.col("_anchor") & (F.col("_used") == 1)).drop("_anchor", "_used")
 
 
+def best_trial(trials: DataFrame) -> DataFrame:
+    """The trial with the lowest validation loss averaged over its repeats
+    (nulls ignored; a trial with no loss is never picked; ties take the
+    smaller trial number)."""
+    per = trials.groupBy("trial").agg(
+        F.min("params").alias("params"), F.avg("val_loss").alias("mean_val_loss")
+    )
+    return (
+        per.where(F.col("mean_val_loss").isNotNull())
+        .orderBy(F.col("mean_val_loss").asc(), F.col("trial").asc())
+        .limit(1)
+        .select(F.col("trial").cast("int").alias("trial"), "params", "mean_val_loss")
+    )
+
+
 def month_starts(first: str, last: str) -> list[str]:
     """'YYYY-MM' texts from ``first`` to ``last`` inclusive."""
     y, m = int(first[:4]), int(first[5:7])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airshed import config
 from airshed.operators import cleaning, features, reports, series, spatial, windows
-from airshed.models import linear
+from airshed.models import evaluate, linear
 from airshed.plans import serve
 from airshed.plans.prepare import PrepareRun, trailing_months as _trailing_months
 from airshed.plans.serve import ServeRun
@@ -353,3 +353,19 @@ def backtest_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def train_only_scaler(spark: SparkSession, root: str) -> DataFrame:
     return _train(spark, root, "train_only_scaler").train_only_scaler()
+
+
+def search_trials(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "search_trials").trials
+
+
+def best_trial(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.best_trial(_train(spark, root, "best_trial").trials)
+
+
+def fit_sequence_forecaster(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "fit_sequence_forecaster").fit_sequence()[1]
+
+
+def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "train_and_evaluate").train_and_evaluate()

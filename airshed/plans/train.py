@@ -9,13 +9,15 @@ them. Only model weights and summed statistics reach the driver.
 from __future__ import annotations
 
 import logging
+import math
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed import config
-from airshed.models import evaluate, linear
+from airshed.models import evaluate, linear, recurrent
 from airshed.operators import features
 from airshed.plans.prepare import PrepareRun, value_scaler
 from airshed.session import job_dir
@@ -27,6 +29,10 @@ log = logging.getLogger(__name__)
 DEFAULT_SEED = 42
 DEFAULT_L2 = 1.0
 CHRONO_CUTS = ("2024-03-01 00:00:00", "2024-05-01 00:00:00")
+# Trials trained at the same time, each as its own chain of Spark jobs.
+CONCURRENT_TRIALS = 4
+# Fewest mini-batches a training task should run per epoch.
+MIN_BATCHES_PER_TASK = 8
 BACKTEST_MONTHS = ("2024-01", "2024-06")
 
 
@@ -117,3 +123,125 @@ class TrainRun:
         train = self.chronological(c1, c2).where(F.col("split") == "train")
         used = evaluate.rows_in_windows(self.prep.features, train)
         return features.fit_scaler(used, config.CHANNELS)
+
+
+    # Sequence forecaster ------------------------------------------------
+
+    @cached_property
+    def split_counts(self) -> dict[str, int]:
+        """Complete windows per split, and windows left out for nulls."""
+        rows = (
+            self.windows.select(
+                F.when(linear.complete(), evaluate.split_column(self.seed)).otherwise("dropped").alias("part")
+            )
+            .groupBy("part")
+            .count()
+            .collect()
+        )
+        counts = {"train": 0, "validation": 0, "test": 0, "dropped": 0}
+        counts.update({r["part"]: int(r["count"]) for r in rows})
+        return counts
+
+    def _complete_part(self, name: str) -> DataFrame:
+        """Complete windows of one split, written once with enough windows
+        per partition for several mini-batches per training task."""
+        n = self.split_counts[name]
+        cap = max(1, self.spark.sparkContext.defaultParallelism)
+        parts = max(1, min(cap, math.ceil(n / (config.BATCH_SIZE * MIN_BATCHES_PER_TASK))))
+        df = self.part(name).where(linear.complete()).select(*evaluate.WINDOW_KEY, "x", "y").repartition(parts)
+        return save_table(df, f"{self.out_dir}/complete_{name}")
+
+    @cached_property
+    def seq_train(self) -> DataFrame:
+        return self._complete_part("train")
+
+    @cached_property
+    def seq_validation(self) -> DataFrame:
+        return self._complete_part("validation")
+
+    def search_trials(
+        self,
+        n_trials: int = config.SEARCH_TRIALS,
+        repeats: int = config.SEARCH_REPEATS,
+        epochs: int = config.SEARCH_EPOCHS,
+    ) -> DataFrame:
+        """Score seeded settings, each trained ``repeats`` times for ``epochs``
+        and scored by final validation loss; writes the trials table."""
+        settings = recurrent.sample_settings(n_trials, self.seed)
+        train, val = self.seq_train, self.seq_validation
+        runs = [(t, r) for t in range(1, n_trials + 1) for r in range(1, repeats + 1)]
+
+        def one(run):
+            t, r = run
+            res = recurrent.fit(
+                train, val, settings[t - 1], epochs=epochs, patience=None, seed=self.seed * 1000 + t * 10 + r
+            )
+            loss = res.history[-1][2] if res.history else None
+            if loss is not None and not math.isfinite(loss):
+                loss = None
+            return (t, r, settings[t - 1].to_json(), loss)
+
+        with ThreadPoolExecutor(max_workers=CONCURRENT_TRIALS) as pool:
+            rows = list(pool.map(one, runs))
+        df = self.spark.createDataFrame(rows, "trial int, repeat int, params string, val_loss double")
+        return save_table(df, f"{self.out_dir}/trials")
+
+    @cached_property
+    def trials(self) -> DataFrame:
+        return self.search_trials()
+
+    def fit_sequence(self, settings: recurrent.Settings | None = None) -> tuple[recurrent.FitResult, DataFrame]:
+        """Refit with early stopping on validation loss; returns the fit and
+        its per-epoch history table."""
+        s = settings or recurrent.Settings()
+        res = recurrent.fit(self.seq_train, self.seq_validation, s, seed=self.seed)
+        hist = self.spark.createDataFrame(
+            [(e, float(a), float(b), e == res.best_epoch) for e, a, b in res.history],
+            "epoch int, train_loss double, val_loss double, best boolean",
+        )
+        return res, save_table(hist, f"{self.out_dir}/sequence_history")
+
+    def train_and_evaluate(self) -> DataFrame:
+        """Split, search, refit the best settings, score the test windows and
+        save weights, scaler and metrics as one new artifact version."""
+        counts = self.split_counts
+        best = evaluate.best_trial(self.trials).first()
+        if best is None:
+            raise ValueError("no trial produced a validation loss")
+        settings = recurrent.Settings.from_json(best["params"])
+        res, hist = self.fit_sequence(settings)
+        mean, scale = self.target_scale
+        test = self.part("test").where(linear.complete())
+        scored = recurrent.predict(test, res.weights, settings, keys=evaluate.WINDOW_KEY, carry=("y",))
+        test_rmse = evaluate.pooled_rmse(scored, mean, scale).first()["rmse"]
+        base = test.select(*evaluate.WINDOW_KEY, "y", evaluate.persistence().alias("y_hat"))
+        baseline_rmse = evaluate.pooled_rmse(base, mean, scale).first()["rmse"]
+        metrics = self.spark.createDataFrame(
+            [
+                (
+                    counts["train"],
+                    counts["validation"],
+                    counts["test"],
+                    counts["dropped"],
+                    int(best["trial"]),
+                    None if test_rmse is None else float(test_rmse),
+                    None if baseline_rmse is None else float(baseline_rmse),
+                )
+            ],
+            "n_train long, n_validation long, n_test long, n_dropped long, best_trial int, "
+            "test_rmse double, baseline_rmse double",
+        )
+        version = save_artifacts(
+            self.spark,
+            f"{self.out_dir}/artifacts",
+            {
+                "weights": recurrent.weights_table(self.spark, res),
+                "scaler": self.prep.scaler,
+                "trials": self.trials,
+                "history": hist,
+                "metrics": metrics,
+            },
+            {"model": "lstm", "params": best["params"], "best_epoch": res.best_epoch, "seed": self.seed},
+        )
+        log.info("sequence forecaster saved as %s", version)
+        return self.spark.read.parquet(f"{version}/metrics")

@@ -80,20 +80,30 @@ def parse_weather(responses: DataFrame, col: str = "body") -> DataFrame:
     return parsed.where(F.col("b.hourly").isNotNull() & F.col("b.hourly.time").isNotNull())
 
 
-def weather_hourly(responses: DataFrame) -> DataFrame:
-    """One hourly weather row per provider grid point and local hour.
+WEATHER_KEY = ["w_lat", "w_lon", "time"]
+WEATHER_COLUMNS = WEATHER_KEY + ["w_elevation", *config.WEATHER_VARS]
 
-    Each (grid point, hour) comes from the response with the latest
-    fetched_at (ties: highest response id); a time repeated inside one
-    response (the autumn change) keeps its first element.
-    """
+
+def archive_weather_hours(responses: DataFrame) -> DataFrame:
+    """Every hour of every parseable archive response, with the fetch time,
+    response id and array position that decide which one wins."""
     archive = parse_weather(responses.where(F.col("feed") == "archive"))
-    hours = _explode_hourly(archive, ["response_id", "fetched_at"])
-    w = Window.partitionBy("w_lat", "w_lon", "time").orderBy(
+    return _explode_hourly(archive, ["response_id", "fetched_at"])
+
+
+def latest_weather_hours(hours: DataFrame) -> DataFrame:
+    """One row per grid point and hour: the latest fetched_at, then the
+    highest response id; a time repeated inside one response (the autumn
+    change) keeps its first element."""
+    w = Window.partitionBy(*WEATHER_KEY).orderBy(
         F.col("fetched_at").desc(), F.col("response_id").desc(), F.col("pos").asc()
     )
-    best = hours.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return best.select("w_lat", "w_lon", "time", "w_elevation", *config.WEATHER_VARS)
+    return hours.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def weather_hourly(responses: DataFrame) -> DataFrame:
+    """One hourly weather row per provider grid point and local hour."""
+    return latest_weather_hours(archive_weather_hours(responses)).select(*WEATHER_COLUMNS)
 
 
 def forecast_weather_hourly(responses: DataFrame) -> DataFrame:
