@@ -250,19 +250,37 @@ def _window_arrays(batch: pa.RecordBatch, hours: int, channels: int, horizon: in
     return x[ok].reshape(-1, hours, channels), y[ok]
 
 
-def _state_rows(vec: np.ndarray, weight: float) -> pa.RecordBatch:
-    """A weighted state vector as (chunk, n, vals) rows."""
+# Partial results of an epoch job: kind 0 rows carry chunks of a trained
+# state weighted by the windows used; kind 1 rows carry validation sums.
+_TRAINED = 0
+_VALIDATED = 1
+_PARTIAL_SCHEMA = "kind int, chunk int, n double, vals array<double>"
+
+# Largest total size of per-task partial states, in doubles, that is
+# collected as is; beyond it the partials are summed per chunk first.
+DIRECT_COLLECT_LIMIT = 4_000_000
+
+
+def _partial_rows(kind: int, vec: np.ndarray, weight: float) -> pa.RecordBatch:
+    """A weighted vector as (kind, chunk, n, vals) rows."""
     chunks = [vec[i : i + STATE_CHUNK] * weight for i in range(0, len(vec), STATE_CHUNK)]
     vals = pa.array([c.tolist() for c in chunks], type=pa.list_(pa.float64()))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(len(chunks), dtype=np.int32)), pa.array(np.full(len(chunks), weight)), vals],
-        names=["chunk", "n", "vals"],
+        [
+            pa.array(np.full(len(chunks), kind, dtype=np.int32)),
+            pa.array(np.arange(len(chunks), dtype=np.int32)),
+            pa.array(np.full(len(chunks), weight)),
+            vals,
+        ],
+        names=["kind", "chunk", "n", "vals"],
     )
 
 
 def _sum_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     total = np.sum(np.stack(pdf["vals"].to_numpy()), axis=0)
-    return pd.DataFrame({"chunk": [pdf["chunk"].iloc[0]], "n": [float(pdf["n"].sum())], "vals": [total]})
+    return pd.DataFrame(
+        {"kind": [pdf["kind"].iloc[0]], "chunk": [pdf["chunk"].iloc[0]], "n": [float(pdf["n"].sum())], "vals": [total]}
+    )
 
 
 @dataclass(frozen=True)
@@ -272,62 +290,122 @@ class Shape:
     horizon: int = config.HORIZON
 
 
-def train_epoch(
-    windows: DataFrame,
+def _sse(params, s: Settings, x: np.ndarray, y: np.ndarray, rows: int = 256) -> float:
+    total = 0.0
+    for start in range(0, len(x), rows):
+        d = forward(params, s, x[start : start + rows])[0] - y[start : start + rows]
+        total += float(np.sum(d * d))
+    return total
+
+
+def epoch_job(
+    train: DataFrame | None,
+    validation: DataFrame | None,
     state: TrainState,
     s: Settings,
     seed: int,
     batch_size: int = config.BATCH_SIZE,
     shape: Shape = Shape(),
-) -> tuple[TrainState, float, int]:
-    """One data-parallel epoch. Returns the averaged state, the mean
-    training loss over mini-batches and the number of windows used."""
-    spark = windows.sparkSession
+) -> tuple[TrainState | None, float, float, int]:
+    """One Spark job that trains an epoch on ``train`` from ``state`` and,
+    in the same pass, scores ``state`` on ``validation``.
+
+    Returns (averaged trained state, mean mini-batch training loss, mean
+    squared validation error of the incoming state, training windows).
+    Either input may be None to skip that half.
+    """
+    spark = (train if train is not None else validation).sparkSession
     packed = spark.sparkContext.broadcast(state.pack())
+    parts = []
+    if train is not None:
+        parts.append(train.select("x", "y").withColumn("_kind", F.lit(_TRAINED)))
+    if validation is not None:
+        parts.append(validation.select("x", "y").withColumn("_kind", F.lit(_VALIDATED)))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    n_parts = rows.rdd.getNumPartitions()
 
     def run(batches):
         import pyspark
 
         part = pyspark.TaskContext.get().partitionId()
         rng = np.random.default_rng([seed, part])
-        xs, ys = [], []
+        data = {_TRAINED: ([], []), _VALIDATED: ([], [])}
         for b in batches:
-            x, y = _window_arrays(b, shape.hours, shape.channels, shape.horizon)
-            if len(x):
-                xs.append(x)
-                ys.append(y)
-        if not xs:
-            return
-        x = np.concatenate(xs)
-        y = np.concatenate(ys)
+            kinds = b.column("_kind").to_numpy(zero_copy_only=False)
+            for kind in (_TRAINED, _VALIDATED):
+                sel = kinds == kind
+                if sel.any():
+                    x, y = _window_arrays(b.filter(pa.array(sel)), shape.hours, shape.channels, shape.horizon)
+                    if len(x):
+                        data[kind][0].append(x)
+                        data[kind][1].append(y)
         local = TrainState.unpack(packed.value)
-        order = rng.permutation(len(x))
-        loss_sum = 0.0
-        n_batches = 0
-        for start in range(0, len(order), batch_size):
-            idx = order[start : start + batch_size]
+        vx, vy = data[_VALIDATED]
+        if vx:
+            x, y = np.concatenate(vx), np.concatenate(vy)
             params = unflatten(local.weights, s, shape.channels, shape.horizon)
-            y_hat, cache = forward(params, s, x[idx], rng)
-            loss, d = mse_grad(y_hat, y[idx])
-            grads = backward(params, s, cache, d)
-            adam_step(local, flatten(grads, s, shape.channels, shape.horizon), s.learning_rate)
-            loss_sum += loss
-            n_batches += 1
-        vec = np.concatenate([local.pack(), [loss_sum, float(n_batches)]])
-        yield _state_rows(vec, float(len(x)))
-
-    schema = "chunk int, n double, vals array<double>"
-    partials = windows.select("x", "y").mapInArrow(run, schema)
-    summed = partials.groupBy("chunk").applyInPandas(_sum_chunk, schema).collect()
+            yield _partial_rows(_VALIDATED, np.array([_sse(params, s, x, y), float(y.size)]), 1.0)
+        tx, ty = data[_TRAINED]
+        if tx:
+            x, y = np.concatenate(tx), np.concatenate(ty)
+            order = rng.permutation(len(x))
+            loss_sum = 0.0
+            n_batches = 0
+            for start in range(0, len(order), batch_size):
+                idx = order[start : start + batch_size]
+                params = unflatten(local.weights, s, shape.channels, shape.horizon)
+                y_hat, cache = forward(params, s, x[idx], rng)
+                loss, d = mse_grad(y_hat, y[idx])
+                grads = backward(params, s, cache, d)
+                adam_step(local, flatten(grads, s, shape.channels, shape.horizon), s.learning_rate)
+                loss_sum += loss
+                n_batches += 1
+            vec = np.concatenate([local.pack(), [loss_sum / len(x), float(n_batches) / len(x)]])
+            yield _partial_rows(_TRAINED, vec, float(len(x)))
+
+    partials = rows.mapInArrow(run, _PARTIAL_SCHEMA)
+    if n_parts * (len(packed.value) + 2) <= DIRECT_COLLECT_LIMIT:
+        collected = partials.collect()
+        sums: dict = {}
+        for r in collected:
+            key = (r["kind"], r["chunk"])
+            v = np.asarray(r["vals"], dtype=float)
+            if key in sums:
+                sums[key][0] += r["n"]
+                sums[key][1] += v
+            else:
+                sums[key] = [r["n"], v]
+        summed = [{"kind": k[0], "chunk": k[1], "n": n, "vals": v} for k, (n, v) in sums.items()]
+    else:
+        summed = partials.groupBy("kind", "chunk").applyInPandas(_sum_chunk, _PARTIAL_SCHEMA).collect()
     packed.unpersist()
-    if not summed:
+    trained = sorted((r for r in summed if r["kind"] == _TRAINED), key=lambda r: r["chunk"])
+    validated = [r for r in summed if r["kind"] == _VALIDATED]
+    val_loss = float("nan")
+    if validated and validated[0]["vals"][1] > 0:
+        val_loss = float(validated[0]["vals"][0] / validated[0]["vals"][1])
+    if train is None:
+        return None, float("nan"), val_loss, 0
+    if not trained:
         raise ValueError("no complete windows to train on")
-    summed.sort(key=lambda r: r["chunk"])
-    n = summed[0]["n"]
-    vec = np.concatenate([np.asarray(r["vals"], dtype=float) for r in summed]) / n
-    n_rows = int(round(n))
+    n = trained[0]["n"]
+    vec = np.concatenate([np.asarray(r["vals"], dtype=float) for r in trained]) / n
     loss = float(vec[-2] / vec[-1]) if vec[-1] > 0 else float("nan")
-    return TrainState.unpack(vec[:-2]), loss, n_rows
+    return TrainState.unpack(vec[:-2]), loss, val_loss, int(round(n))
+
+
+def train_epoch(
+    windows: DataFrame,
+    state: TrainState,
+    s: Settings,
+    seed: int,
+    batch_size: int = config.BATCH_SIZE,
+    shape: Shape = Shape(),
+) -> tuple[TrainState, float, int]:
+    """One data-parallel epoch; returns the averaged state, the mean
+    training loss over mini-batches and the number of windows used."""
+    new, loss, _, n = epoch_job(windows, None, state, s, seed, batch_size, shape)
+    return new, loss, n
 
 
 def mean_loss(windows: DataFrame, weights: np.ndarray, s: Settings, shape: Shape = Shape()) -> tuple[float, int]:
@@ -374,21 +452,36 @@ def fit(
     shape: Shape = Shape(),
 ) -> FitResult:
     """Train for up to ``epochs``; with ``patience``, stop when validation
-    loss has not improved for that many epochs and keep the best weights."""
+    loss has not improved for that many epochs and keep the best weights.
+
+    The validation loss of epoch e's weights is computed in the same Spark
+    job that trains epoch e + 1, so each epoch costs one job.
+    """
     weights = flatten(init_params(s, shape.channels, shape.horizon, seed), s, shape.channels, shape.horizon)
     state = TrainState(weights, np.zeros_like(weights), np.zeros_like(weights))
     history = []
     best = (math.inf, 0, weights)
-    for epoch in range(1, epochs + 1):
-        state, train_loss, _ = train_epoch(train, state, s, seed * 100003 + epoch, batch_size, shape)
-        val_loss, _ = mean_loss(validation, state.weights, s, shape)
-        history.append((epoch, train_loss, val_loss))
-        if val_loss < best[0]:
-            best = (val_loss, epoch, state.weights.copy())
-        elif patience is not None and epoch - best[1] >= patience:
+    pending = None  # (epoch, train loss, weights) waiting for its validation loss
+    epoch = 0
+    while True:
+        more = epoch < epochs
+        job_seed = seed * 100003 + epoch + 1
+        new, train_loss, val_loss, _ = epoch_job(train if more else None, validation, state, s, job_seed, batch_size, shape)
+        stop = False
+        if pending is not None:
+            e, tl, w = pending
+            history.append((e, tl, val_loss))
+            if val_loss < best[0]:
+                best = (val_loss, e, w)
+            elif patience is not None and e - best[1] >= patience:
+                stop = True
+        if not more or stop:
             break
+        epoch += 1
+        state = new
+        pending = (epoch, train_loss, state.weights.copy())
     if patience is None:
-        return FitResult(state.weights, history, epochs, s)
+        return FitResult(state.weights, history, epoch, s)
     return FitResult(best[2], history, best[1], s)
 
 
