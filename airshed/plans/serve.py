@@ -159,19 +159,33 @@ def export_forecast(forecast: DataFrame) -> DataFrame:
 class ServeRun:
     """One batch of the serve job over the landed tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, out_dir: str | None = None, scaler: dict | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        out_dir: str | None = None,
+        scaler: dict | None = None,
+        requests: DataFrame | None = None,
+    ):
+        """``requests`` answers only those requests (a micro-batch, say);
+        the response tables are then cut to their request ids before parsing."""
         apply_job_conf(spark)
         self.spark = spark
         self.root = root
         self.out_dir = out_dir or job_dir(spark, "serve")
         self._scaler = scaler
+        self._requests = requests
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        if self._requests is not None and name in ("pollution_responses", "weather_responses"):
+            ids = self._requests.select(REQUEST).distinct()
+            df = df.join(ids, REQUEST, "left_semi")
+        return df
 
     @cached_property
     def requests(self) -> DataFrame:
-        return self.table("forecast_requests")
+        return self._requests if self._requests is not None else self.table("forecast_requests")
 
     @cached_property
     def geo(self) -> DataFrame:

@@ -115,3 +115,20 @@ def test_weather_upsert_later_fetch_wins_and_bad_bodies_do_nothing(spark, tmp_pa
     assert got == {0: 10.0, 1: 21.0}
     assert _same(job.weather(), responses.weather_hourly(spark.createDataFrame(rows, schema)))
     assert job.processed().where(~F.col("applied")).select("response_id").distinct().count() == 2
+
+
+def test_redelivered_requests_are_answered_once(spark, data_dir, tmp_path):
+    from airshed.plans.serve import ServeRun
+    from airshed.streaming.forecasts import ForecastStream
+
+    root = f"{data_dir}/sf0.001"
+    requests = spark.read.parquet(f"{root}/forecast_requests.parquet")
+    job = ForecastStream(spark, root, str(tmp_path / "store"), n_buckets=4)
+    job.handle(requests, 0)
+    first = job.forecasts().count()
+    job.handle(requests, 1)  # every request delivered again
+    job.handle(requests, 0)  # batch 0 re-run after a failure
+    assert job.forecasts().count() == first
+    expected = ServeRun(spark, root, out_dir=str(tmp_path / "batch")).forecast()
+    assert _same(job.forecasts(), expected.select(*job.forecasts().columns))
+    assert job.status().count() == requests.select("request_id").distinct().count()
