@@ -44,3 +44,23 @@ def join_small(
     is within ``max_rows``."""
     table, fits = sized(small, max_rows, name)
     return big.join(F.broadcast(table) if fits else table, on, how)
+
+
+class Lookup:
+    """A lookup table written once and counted once, for several joins.
+
+    Each join broadcasts it when its row count is within ``max_rows``, and
+    otherwise shuffles both sides.
+    """
+
+    def __init__(self, df: DataFrame, name: str = "lookup", max_rows: int = BROADCAST_MAX_ROWS):
+        self.table, self.fits = sized(df, max_rows, name)
+
+    def side(self, *cols: str) -> DataFrame:
+        t = self.table.select(*cols) if cols else self.table
+        return F.broadcast(t) if self.fits else t
+
+    def join(self, big: DataFrame, on, how: str = "left_semi") -> DataFrame:
+        keys = [on] if isinstance(on, str) else list(on)
+        cols = keys if how in ("left_semi", "left_anti") else []
+        return big.join(self.side(*cols), on, how)
