@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed import config
+from airshed.operators.joins import join_small
 
 # Columns of one raw archive row, as the CSV files carry them.
 READING_SCHEMA = T.StructType(
@@ -79,16 +80,25 @@ def archive_scan(
 
     Selection is by path alone (station, year, month, file type); there is no
     row-level date test. ``stations`` needs a ``location_id`` column.
+
+    Paths are parsed once per file, not per row: the latest landing of each
+    file is a map-side combined aggregate with one row per file, the path
+    tests run on that, and the rows are semi-joined back on (file, landing).
     """
+    latest = readings.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
     parts = path_parts(F.col("source_file"))
     ym = parts["path_year"] * 100 + parts["path_month"]
-    selected = readings.where(
-        is_data_file(F.col("source_file")) & ym.between(first_month, last_month)
-    ).withColumn("path_location_id", parts["path_location_id"])
     # The station set comes from the catalog, one row per station.
     chosen = stations.select(F.col("location_id").alias("path_location_id")).distinct()
-    selected = selected.join(F.broadcast(chosen), "path_location_id", "left_semi")
-    return current_rows(selected.select(*READING_COLUMNS))
+    files = (
+        latest.where(is_data_file(F.col("source_file")) & ym.between(first_month, last_month))
+        .withColumn("path_location_id", parts["path_location_id"])
+        .join(F.broadcast(chosen), "path_location_id", "left_semi")
+        .select("source_file", "landed_at")
+    )
+    return join_small(readings, files, ["source_file", "landed_at"], "left_semi", name="scan-files").select(
+        *READING_COLUMNS
+    )
 
 
 def scan_csv_archive(
