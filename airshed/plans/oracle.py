@@ -1,5 +1,13 @@
 """Reference SQL (DuckDB dialect) stating what some queries return, over
 views named after the landed tables. Tests compare the Spark queries with
-these statements."""
+these statements. Each statement lives beside the code of its query."""
 
-ORACLE_SQL: dict[str, str] = {}
+from airshed.sources.archive import ARCHIVE_SCAN_SQL, INGEST_STATUS_SQL
+from airshed.sources.catalog import CATALOG_PARAMETER_COUNTS_SQL, CATALOG_STATIONS_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "catalog_stations": CATALOG_STATIONS_SQL,
+    "catalog_parameter_counts": CATALOG_PARAMETER_COUNTS_SQL,
+    "archive_scan": ARCHIVE_SCAN_SQL,
+    "ingest_status": INGEST_STATUS_SQL,
+}

@@ -61,9 +61,22 @@ class PrepareRun:
         """Stations inside the region with a PM2.5 sensor (written)."""
         return save_table(catalog.catalog_stations(self.table("stations")), self._out("stations"))
 
+    @cached_property
+    def landings(self) -> DataFrame:
+        """Row counts per archive file and landing (written; one pass over the rows)."""
+        return materialize(archive.file_landings(self.table("readings")), "file-landings")
+
+    @cached_property
+    def scan_files(self) -> DataFrame:
+        return materialize(
+            archive.scan_files(self.landings, self.catalog, self.first_month, self.last_month), "scan-files"
+        )
+
     @cached_property
     def scanned(self) -> DataFrame:
-        return archive.archive_scan(self.table("readings"), self.catalog, self.first_month, self.last_month)
+        return archive.archive_scan(
+            self.table("readings"), self.catalog, self.first_month, self.last_month, files=self.scan_files
+        )
 
     @cached_property
     def status(self) -> DataFrame:
@@ -71,8 +84,8 @@ class PrepareRun:
             archive.ingest_status(
                 self.catalog,
                 self.table("archive_files"),
-                self.table("readings"),
-                self.scanned,
+                self.landings,
+                self.scan_files,
                 self.first_month,
                 self.last_month,
             ),

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from airshed import config
 from airshed.operators.joins import join_small
+from airshed.sources import catalog
 
 # Columns of one raw archive row, as the CSV files carry them.
 READING_SCHEMA = T.StructType(
@@ -70,32 +71,46 @@ def month_range(as_of: _dt.date = config.DEFAULT_AS_OF, months: int = config.TRA
     return first, last
 
 
-def archive_scan(
-    readings: DataFrame,
-    stations: DataFrame,
-    first_month: int,
-    last_month: int,
-) -> DataFrame:
-    """Rows of the chosen stations' data files for whole months, latest landing only.
+def file_landings(readings: DataFrame) -> DataFrame:
+    """Row counts per file, landing and station id: one map-side combined
+    pass over the raw rows that the scan and the ingest status both use."""
+    return readings.groupBy("source_file", "landed_at", "location_id").agg(F.count("*").alias("n_rows"))
+
 
-    Selection is by path alone (station, year, month, file type); there is no
-    row-level date test. ``stations`` needs a ``location_id`` column.
+def scan_files(landings: DataFrame, stations: DataFrame, first_month: int, last_month: int) -> DataFrame:
+    """(file, latest landing) of the chosen stations' data files for whole months.
 
-    Paths are parsed once per file, not per row: the latest landing of each
-    file is a map-side combined aggregate with one row per file, the path
-    tests run on that, and the rows are semi-joined back on (file, landing).
+    Selection is by path alone (station, year, month, file type), parsed once
+    per file. ``stations`` needs a ``location_id`` column.
     """
-    latest = readings.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
+    latest = landings.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
     parts = path_parts(F.col("source_file"))
     ym = parts["path_year"] * 100 + parts["path_month"]
     # The station set comes from the catalog, one row per station.
     chosen = stations.select(F.col("location_id").alias("path_location_id")).distinct()
-    files = (
+    return (
         latest.where(is_data_file(F.col("source_file")) & ym.between(first_month, last_month))
         .withColumn("path_location_id", parts["path_location_id"])
         .join(F.broadcast(chosen), "path_location_id", "left_semi")
         .select("source_file", "landed_at")
     )
+
+
+def archive_scan(
+    readings: DataFrame,
+    stations: DataFrame,
+    first_month: int,
+    last_month: int,
+    files: DataFrame | None = None,
+) -> DataFrame:
+    """Rows of the chosen stations' data files for whole months, latest landing only.
+
+    There is no row-level date test. The rows are semi-joined to the small
+    per-file table of ``scan_files`` (computed here unless given), so paths
+    are never parsed per row.
+    """
+    if files is None:
+        files = scan_files(file_landings(readings), stations, first_month, last_month)
     return join_small(readings, files, ["source_file", "landed_at"], "left_semi", name="scan-files").select(
         *READING_COLUMNS
     )
@@ -141,17 +156,19 @@ def scan_csv_archive(
 def ingest_status(
     stations: DataFrame,
     archive_files: DataFrame,
-    readings: DataFrame,
-    scanned: DataFrame,
+    landings: DataFrame,
+    files: DataFrame,
     first_month: int,
     last_month: int,
 ) -> DataFrame:
     """Success or failure of the archive ingest per selected station.
 
-    A listed data file that yielded no rows is unreadable, and one such file
-    fails its whole station. A station with no files succeeds with zeros.
+    ``landings`` are the row counts of ``file_landings`` and ``files`` the
+    scanned (file, landing) pairs of ``scan_files``, so no raw row is read
+    here. A listed data file that yielded no rows is unreadable, and one such
+    file fails its whole station. A station with no files succeeds with zeros.
     """
-    files = (
+    listed = (
         archive_files.where(
             is_data_file(F.col("file_path"))
             & (F.col("year") * 100 + F.col("month")).between(first_month, last_month)
@@ -159,13 +176,17 @@ def ingest_status(
         .select("file_path", "location_id")
         .join(stations.select("location_id"), "location_id", "left_semi")
     )
-    readable = readings.select(F.col("source_file").alias("file_path")).distinct()
-    flagged = files.join(readable.withColumn("readable", F.lit(True)), "file_path", "left")
+    readable = landings.select(F.col("source_file").alias("file_path")).distinct()
+    flagged = listed.join(readable.withColumn("readable", F.lit(True)), "file_path", "left")
     per_file = flagged.groupBy("location_id").agg(
         F.count("*").alias("n_files"),
         F.count_if(F.col("readable").isNull()).alias("n_unreadable"),
     )
-    rows = scanned.groupBy("location_id").agg(F.count("*").alias("n_rows"))
+    rows = (
+        landings.join(files, ["source_file", "landed_at"], "left_semi")
+        .groupBy("location_id")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
     out = (
         stations.select("location_id")
         .distinct()
@@ -208,3 +229,55 @@ def stage_readings(scanned: DataFrame, status: DataFrame, stage_path: str) -> Da
         + [T.StructField("location_id", T.LongType())]
     )
     return spark.read.schema(staged_schema).parquet(stage_path).select(*READING_COLUMNS)
+
+
+# What archive_scan returns with its defaults, in DuckDB SQL over views
+# named after the landed tables: the catalog's stations and the months
+# 2023-07 to 2024-06, the 12 complete months before 2024-07-01.
+ARCHIVE_SCAN_SQL = f"""
+WITH catalog AS ({catalog.CATALOG_STATIONS_SQL}),
+latest AS (
+    SELECT source_file, max(landed_at) AS landed_at FROM readings GROUP BY source_file
+),
+files AS (
+    SELECT source_file, landed_at,
+           TRY_CAST(regexp_extract(source_file, '{_PATH_RE}', 1) AS BIGINT) AS path_location_id,
+           TRY_CAST(regexp_extract(source_file, '{_PATH_RE}', 2) AS INTEGER) * 100
+             + TRY_CAST(regexp_extract(source_file, '{_PATH_RE}', 3) AS INTEGER) AS ym
+    FROM latest
+    WHERE source_file LIKE '%.csv.gz'
+)
+SELECT r.location_id, r.sensors_id, r.location, r.datetime, r.lat, r.lon, r.parameter, r.units,
+       r.value, r.source_file, r.landed_at
+FROM readings r
+JOIN files f ON f.source_file = r.source_file AND f.landed_at = r.landed_at
+WHERE f.ym BETWEEN 202307 AND 202406
+  AND f.path_location_id IN (SELECT location_id FROM catalog)
+"""
+
+# What ingest_status returns with the same defaults, in DuckDB SQL.
+INGEST_STATUS_SQL = f"""
+WITH catalog AS ({catalog.CATALOG_STATIONS_SQL}),
+scanned AS ({ARCHIVE_SCAN_SQL}),
+listed AS (
+    SELECT file_path, location_id FROM archive_files
+    WHERE file_path LIKE '%.csv.gz'
+      AND year * 100 + month BETWEEN 202307 AND 202406
+      AND location_id IN (SELECT location_id FROM catalog)
+),
+readable AS (SELECT DISTINCT source_file FROM readings),
+per_file AS (
+    SELECT l.location_id, count(*) AS n_files, count(*) FILTER (WHERE r.source_file IS NULL) AS n_unreadable
+    FROM listed l LEFT JOIN readable r ON r.source_file = l.file_path
+    GROUP BY l.location_id
+),
+per_station AS (SELECT location_id, count(*) AS n_rows FROM scanned GROUP BY location_id)
+SELECT c.location_id,
+       CAST(coalesce(p.n_files, 0) AS BIGINT) AS n_files,
+       CAST(coalesce(p.n_unreadable, 0) AS BIGINT) AS n_unreadable,
+       CAST(coalesce(s.n_rows, 0) AS BIGINT) AS n_rows,
+       CASE WHEN coalesce(p.n_unreadable, 0) > 0 THEN 'failed' ELSE 'ok' END AS status
+FROM catalog c
+LEFT JOIN per_file p ON p.location_id = c.location_id
+LEFT JOIN per_station s ON s.location_id = c.location_id
+"""

@@ -134,3 +134,48 @@ def catalog_parameter_counts(stations: DataFrame, bbox=config.REGION_BBOX) -> Da
         F.count_distinct("s.id").alias("n_sensors"),
         F.count_distinct(F.when(F.col("inside"), F.col("id"))).alias("n_in_box"),
     )
+
+
+# What catalog_stations returns, in DuckDB SQL over a ``stations`` view.
+# The box edges are the region box above: latitude 37.1897 to 38.2033,
+# longitude -122.6445 to -121.5871, inclusive; PM2.5 is parameter id 2.
+CATALOG_STATIONS_SQL = """
+WITH qualifying AS (
+    SELECT id, name, coordinates.latitude AS lat, coordinates.longitude AS lon, fetched_at, sensors
+    FROM stations
+    WHERE coordinates.latitude BETWEEN 37.1897 AND 38.2033
+      AND coordinates.longitude BETWEEN -122.6445 AND -121.5871
+      AND len(list_filter(sensors, lambda x: x.parameter.id = 2)) > 0
+),
+latest AS (
+    SELECT id, name, lat, lon,
+           row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, lat, lon, name) AS rn
+    FROM qualifying
+),
+sensor_counts AS (
+    SELECT id, count(DISTINCT sensor.id) AS n
+    FROM (SELECT id, unnest(sensors) AS sensor FROM qualifying)
+    WHERE sensor.parameter.id = 2
+    GROUP BY id
+)
+SELECT l.id AS location_id, l.name, l.lat, l.lon, CAST(coalesce(c.n, 0) AS INTEGER) AS n_pm25_sensors
+FROM latest l LEFT JOIN sensor_counts c ON c.id = l.id
+WHERE l.rn = 1
+"""
+
+# What catalog_parameter_counts returns, in DuckDB SQL over a ``stations`` view.
+CATALOG_PARAMETER_COUNTS_SQL = """
+WITH sensors AS (
+    SELECT id,
+           coalesce(coordinates.latitude BETWEEN 37.1897 AND 38.2033
+                    AND coordinates.longitude BETWEEN -122.6445 AND -121.5871, false) AS inside,
+           unnest(sensors) AS sensor
+    FROM stations
+)
+SELECT sensor.parameter.name AS parameter,
+       count(DISTINCT id) AS n_stations,
+       count(DISTINCT sensor.id) AS n_sensors,
+       count(DISTINCT CASE WHEN inside THEN id END) AS n_in_box
+FROM sensors
+GROUP BY 1
+"""
