@@ -54,11 +54,14 @@ def is_data_file(path: F.Column) -> F.Column:
 def current_rows(readings: DataFrame) -> DataFrame:
     """Rows carrying the latest landing of their source file.
 
-    The latest landing per file is a small aggregate (one row per file), and
-    the semi-join keeps the big side in place when it is broadcast.
+    The latest landing per file is a small aggregate (one row per file). It
+    is written and counted first, so under the broadcast bound the semi-join
+    keeps the raw rows in place instead of shuffling them.
     """
     latest = readings.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
-    return readings.join(latest, ["source_file", "landed_at"], "left_semi").select(*READING_COLUMNS)
+    return join_small(readings, latest, ["source_file", "landed_at"], "left_semi", name="latest-landings").select(
+        *READING_COLUMNS
+    )
 
 
 def month_range(as_of: _dt.date = config.DEFAULT_AS_OF, months: int = config.TRAILING_MONTHS) -> tuple[int, int]:
