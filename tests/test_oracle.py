@@ -13,17 +13,22 @@ TABLES = ["readings", "stations", "archive_files", "weather_responses", "polluti
 
 
 def _normal(df: pd.DataFrame) -> pd.DataFrame:
+    """Times as UTC text, other non-float values as text, rows sorted."""
     out = df.copy()
+    floats = []
     for c in out.columns:
         col = out[c]
         if isinstance(col.dtype, pd.DatetimeTZDtype):
-            out[c] = col.dt.tz_convert("UTC").dt.tz_localize(None)
-        if pd.api.types.is_datetime64_any_dtype(out[c]):
-            out[c] = out[c].astype("datetime64[us]").astype(str)
-        elif pd.api.types.is_float_dtype(out[c]):
-            out[c] = out[c].round(9)
-        out[c] = out[c].astype(object).where(out[c].notna(), None).astype(str)
-    return out.sort_values(list(out.columns)).reset_index(drop=True)
+            col = col.dt.tz_convert("UTC").dt.tz_localize(None)
+        if pd.api.types.is_float_dtype(col):
+            out[c] = col.astype(float)
+            floats.append(c)
+            continue
+        if pd.api.types.is_datetime64_any_dtype(col):
+            col = col.astype("datetime64[us]").astype(str)
+        out[c] = col.astype(object).where(col.notna(), None).astype(str)
+    keys = [c for c in out.columns if c not in floats] + floats
+    return out.sort_values(keys, na_position="first").reset_index(drop=True)
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
@@ -38,4 +43,4 @@ def test_query_matches_its_sql(spark, data_dir, name):
     got = getattr(queries, name)(spark, root).toPandas()
     assert list(got.columns) == list(expected.columns)
     assert len(got) == len(expected)
-    pd.testing.assert_frame_equal(_normal(got), _normal(expected), check_dtype=False)
+    pd.testing.assert_frame_equal(_normal(got), _normal(expected), check_dtype=False, rtol=1e-9)
