@@ -16,13 +16,22 @@ The store holds these tables, one folder per run (``<table>/run=<k>``):
 
 ``files``     the ledger: one row per processed data file with its
               ``last_modified``, raw row count and the run holding its rows
-``rows``      repaired PM2.5 rows of the files a run processed
+``rows``      repaired PM2.5 rows of the files a run processed, in buckets
+``keys``      per processed file: its names (or, for unnamed rows, their own
+              rounded positions), row station ids and buckets
 ``names``     per station name: centroid and the coordinate key it gives
 ``stations``  stations whose rows are staged (in the catalog, no unreadable file)
 ``coords``    per coordinate key: the run whose ``hourly`` folder holds its rows
 ``hourly``    hourly rows of the coordinates a run recomputed
 ``commits``   one row per committed run
 
+Rows are bucketed by a hash of their station name (unnamed rows by their
+own rounded position), so all rows of a name sit in one bucket in every run.
+A run finds what its changes touch from the small ``keys`` table and reads
+only the touched buckets of ``rows``; Parquet partition pruning skips the
+rest, so a run that changes a few files reads a few buckets, not the whole
+staged archive.
+
 A run counts once its ``commits`` row is written, which happens last. A run
 stopped before that leaves folders that nothing refers to; the next run
 takes the same number, overwrites them and starts from the last committed
@@ -78,6 +87,17 @@ NAMES_SCHEMA = T.StructType(
     ]
 )
 
+KEYS_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("location_id", T.LongType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("own_lat", T.DoubleType()),
+        T.StructField("own_lon", T.DoubleType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+
 STATIONS_SCHEMA = T.StructType([T.StructField("location_id", T.LongType())])
 
 COORDS_SCHEMA = T.StructType(
@@ -112,18 +132,33 @@ COMMITS_SCHEMA = T.StructType(
 
 _COORD = ["aq_lat", "aq_lon"]
 
+# Buckets of the row log.
+DEFAULT_BUCKETS = 256
+
 
 def _with_run(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("run", T.IntegerType())])
 
 
+def _with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
+
+
 class IncrementalIngest:
     """The cleaning stage kept up to date in the store folder ``store``."""
 
-    def __init__(self, spark: SparkSession, store: str, as_of: _dt.date = config.DEFAULT_AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: str,
+        as_of: _dt.date = config.DEFAULT_AS_OF,
+        n_buckets: int = DEFAULT_BUCKETS,
+    ):
+        """``n_buckets`` is fixed for the life of a store."""
         apply_job_conf(spark)
         self.spark = spark
         self.store = store.rstrip("/")
+        self.n_buckets = n_buckets
         self.first_month, self.last_month = archive.month_range(as_of)
 
     # Store access ------------------------------------------------------
@@ -154,6 +189,34 @@ class IncrementalIngest:
         df.write.mode("overwrite").parquet(self._path(table, run))
         return self.spark.read.schema(df.schema).parquet(self._path(table, run))
 
+    def bucket(self, location, own_lat, own_lon):
+        """Bucket of a row: by name, or by own rounded position when unnamed."""
+        key = F.when(location.isNotNull(), F.xxhash64(location)).otherwise(F.xxhash64(own_lat, own_lon))
+        return F.pmod(key, F.lit(self.n_buckets)).cast("int")
+
+    def _write_rows(self, rows: DataFrame, run: int) -> DataFrame:
+        """Write a run's rows by bucket; a range split on (bucket, file) keeps
+        files per bucket few and spreads a bucket with many rows over tasks."""
+        own_lat = F.when(F.col("location").isNull(), coord_key(F.col("lat")))
+        own_lon = F.when(F.col("location").isNull(), coord_key(F.col("lon")))
+        out = rows.withColumn("bucket", self.bucket(F.col("location"), own_lat, own_lon))
+        (
+            out.repartitionByRange("bucket", "source_file")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(self._path("rows", run))
+        )
+        return self.spark.read.schema(_with_bucket(ROWS_SCHEMA)).parquet(self._path("rows", run))
+
+    def _rows_in(self, buckets: list[int]) -> DataFrame:
+        """Rows of every run in the given buckets only (pruned by folder)."""
+        rows = self._read_all("rows", _with_bucket(ROWS_SCHEMA))
+        return rows.where(F.col("bucket").isin(buckets)) if buckets else rows.limit(0)
+
+    def _buckets(self, df: DataFrame) -> list[int]:
+        """Distinct values of ``bucket``: at most ``n_buckets`` small ints."""
+        return sorted(r["bucket"] for r in df.select("bucket").distinct().collect() if r["bucket"] is not None)
+
     def committed_run(self) -> int:
         """Number of the last committed run; 0 before the first."""
         row = self._read_all("commits", COMMITS_SCHEMA).agg(F.max("run").alias("m")).first()
@@ -186,9 +249,13 @@ class IncrementalIngest:
             .select("file_path", "location_id", "last_modified")
         )
 
-    def _staged(self, all_rows: DataFrame, held: Lookup, stations: Lookup) -> DataFrame:
+    def _staged(self, rows: DataFrame, held: Lookup, stations: Lookup) -> DataFrame:
         """Rows of the files in the ledger ``held`` for the staged ``stations``."""
-        return stations.join(held.join(all_rows, ["source_file", "run"]), "location_id").select(*ROWS_SCHEMA.names)
+        return stations.join(held.join(rows, ["source_file", "run"]), "location_id").select(*ROWS_SCHEMA.names)
+
+    def _staged_keys(self, keys: DataFrame, held: Lookup, stations: Lookup) -> DataFrame:
+        """Keys of the files in the ledger ``held`` for the staged ``stations``."""
+        return stations.join(held.join(keys, ["source_file", "run"]), "location_id").select(*KEYS_SCHEMA.names)
 
     def run(self, listing: DataFrame, readings: DataFrame, stations: DataFrame) -> dict:
         """Process what changed since the last committed run and commit.
@@ -226,7 +293,20 @@ class IncrementalIngest:
             "inc-landings",
         )
         current = landings.join(raw, ["source_file", "landed_at"])
-        self._write(cleaning.clean_pm25_rows(current).select(*ROWS_SCHEMA.names), "rows", k)
+        new_rows = self._write_rows(cleaning.clean_pm25_rows(current).select(*ROWS_SCHEMA.names), k)
+        own = F.col("location").isNull()
+        self._write(
+            new_rows.select(
+                "source_file",
+                "location_id",
+                "location",
+                F.when(own, coord_key(F.col("lat"))).alias("own_lat"),
+                F.when(own, coord_key(F.col("lon"))).alias("own_lon"),
+                "bucket",
+            ).distinct(),
+            "keys",
+            k,
+        )
 
         n_rows = landings.side("source_file", "n_rows").withColumnRenamed("source_file", "file_path")
         new_files = changed.table.join(n_rows, "file_path", "left").select(
@@ -255,9 +335,13 @@ class IncrementalIngest:
                 ledger.select(F.col("file_path").alias("source_file"), F.col("rows_run").alias("run")), name
             )
 
-        all_rows = self._read_all("rows", ROWS_SCHEMA)
-        before = self._staged(all_rows, held(prev_files, "inc-held-before"), before_stations)
-        after = self._staged(all_rows, held(files.table, "inc-held-after"), eligible)
+        # What the changes touch, from the per-file keys: the old keys of
+        # changed and removed files, the new keys, and the keys of every file
+        # of a station that entered or left the staged set.
+        all_keys = self._read_all("keys", KEYS_SCHEMA)
+        keys_before = self._staged_keys(all_keys, held(prev_files, "inc-held-before"), before_stations)
+        held_after = held(files.table, "inc-held-after")
+        keys_after = self._staged_keys(all_keys, held_after, eligible)
         touched_paths = Lookup(
             changed.table.select("file_path")
             .unionByName(removed.table.select("file_path"))
@@ -265,16 +349,18 @@ class IncrementalIngest:
             "inc-touched-files",
         )
 
-        def touched(rows: DataFrame) -> DataFrame:
-            return touched_paths.join(rows, "source_file").unionByName(flipped.join(rows, "location_id"))
+        def touched(keys: DataFrame) -> DataFrame:
+            return touched_paths.join(keys, "source_file").unionByName(flipped.join(keys, "location_id"))
 
-        touched_rows = touched(before).unionByName(touched(after))
+        touched_keys = materialize(touched(keys_before).unionByName(touched(keys_after)), "inc-touched-keys")
         touched_names = Lookup(
-            touched_rows.where(F.col("location").isNotNull()).select("location").distinct(), "inc-touched-names"
+            touched_keys.where(F.col("location").isNotNull()).select("location").distinct(), "inc-touched-names"
         )
-        unnamed_coords = touched_rows.where(F.col("location").isNull()).select(
-            coord_key(F.col("lat")).alias("aq_lat"), coord_key(F.col("lon")).alias("aq_lon")
+        unnamed_coords = (
+            touched_keys.where(F.col("location").isNull())
+            .select(F.col("own_lat").alias("aq_lat"), F.col("own_lon").alias("aq_lon"))
         )
+        after = self._staged(self._rows_in(self._buckets(touched_keys)), held_after, eligible)
 
         # Centroids of the touched names over all of their staged rows.
         renamed = cleaning.station_centroids(touched_names.join(after, "location"))
@@ -301,9 +387,22 @@ class IncrementalIngest:
         names_in = Lookup(
             affected.join(names, _COORD).select("location", "centroid_lat", "centroid_lon"), "inc-names-in"
         )
-        named_rows = names_in.join(after, "location")
+        # All rows keyed to an affected coordinate lie in the buckets of its
+        # names and of its own position.
+        wanted = (
+            names_in.table.select(
+                self.bucket(F.col("location"), F.lit(None).cast("double"), F.lit(None).cast("double")).alias("bucket")
+            )
+            .unionByName(
+                affected.table.select(
+                    self.bucket(F.lit(None).cast("string"), F.col("aq_lat"), F.col("aq_lon")).alias("bucket")
+                )
+            )
+        )
+        rows_in = self._staged(self._rows_in(self._buckets(wanted)), held_after, eligible)
+        named_rows = names_in.join(rows_in, "location")
         unnamed_rows = affected.join(
-            after.where(F.col("location").isNull())
+            rows_in.where(F.col("location").isNull())
             .withColumn("aq_lat", coord_key(F.col("lat")))
             .withColumn("aq_lon", coord_key(F.col("lon"))),
             _COORD,
