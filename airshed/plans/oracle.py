@@ -2,6 +2,7 @@
 views named after the landed tables. Tests compare the Spark queries with
 these statements. Each statement lives beside the code of its query."""
 
+from airshed.functions.aqi import PM25_TO_AQI_SQL
 from airshed.operators.reports import LATE_ARRIVALS_SQL, SUPERSEDED_CORRECTIONS_SQL
 from airshed.sources.archive import ARCHIVE_SCAN_SQL, INGEST_STATUS_SQL
 from airshed.sources.catalog import CATALOG_PARAMETER_COUNTS_SQL, CATALOG_STATIONS_SQL
@@ -13,4 +14,5 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_status": INGEST_STATUS_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
     "superseded_corrections": SUPERSEDED_CORRECTIONS_SQL,
+    "pm25_to_aqi": PM25_TO_AQI_SQL,
 }

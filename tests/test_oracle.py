@@ -12,22 +12,26 @@ from airshed.plans.oracle import ORACLE_SQL
 TABLES = ["readings", "stations", "archive_files", "weather_responses", "pollution_responses", "forecast_requests", "gazetteer"]
 
 
-def _normal(df: pd.DataFrame) -> pd.DataFrame:
+def _floats(*frames: pd.DataFrame) -> set:
+    """Columns that are floating point in any frame (an integer column with
+    nulls turns float in one engine's frame but not the other's)."""
+    return {c for df in frames for c in df.columns if pd.api.types.is_float_dtype(df[c])}
+
+
+def _normal(df: pd.DataFrame, floats: set) -> pd.DataFrame:
     """Times as UTC text, other non-float values as text, rows sorted."""
     out = df.copy()
-    floats = []
     for c in out.columns:
         col = out[c]
         if isinstance(col.dtype, pd.DatetimeTZDtype):
             col = col.dt.tz_convert("UTC").dt.tz_localize(None)
-        if pd.api.types.is_float_dtype(col):
-            out[c] = col.astype(float)
-            floats.append(c)
+        if c in floats:
+            out[c] = pd.to_numeric(col, errors="coerce").astype(float)
             continue
         if pd.api.types.is_datetime64_any_dtype(col):
             col = col.astype("datetime64[us]").astype(str)
         out[c] = col.astype(object).where(col.notna(), None).astype(str)
-    keys = [c for c in out.columns if c not in floats] + floats
+    keys = [c for c in out.columns if c not in floats] + [c for c in out.columns if c in floats]
     return out.sort_values(keys, na_position="first").reset_index(drop=True)
 
 
@@ -43,4 +47,5 @@ def test_query_matches_its_sql(spark, data_dir, name):
     got = getattr(queries, name)(spark, root).toPandas()
     assert list(got.columns) == list(expected.columns)
     assert len(got) == len(expected)
-    pd.testing.assert_frame_equal(_normal(got), _normal(expected), check_dtype=False, rtol=1e-9)
+    floats = _floats(got, expected)
+    pd.testing.assert_frame_equal(_normal(got, floats), _normal(expected, floats), check_dtype=False, rtol=1e-9)
