@@ -4,6 +4,7 @@ these statements. Each statement lives beside the code of its query."""
 
 from airshed.functions.aqi import PM25_TO_AQI_SQL
 from airshed.operators.reports import LATE_ARRIVALS_SQL, SUPERSEDED_CORRECTIONS_SQL
+from airshed.plans.serve import GEOCODE_REQUESTS_SQL
 from airshed.sources.archive import ARCHIVE_SCAN_SQL, INGEST_STATUS_SQL
 from airshed.sources.catalog import CATALOG_PARAMETER_COUNTS_SQL, CATALOG_STATIONS_SQL
 
@@ -15,4 +16,5 @@ ORACLE_SQL: dict[str, str] = {
     "late_arrivals": LATE_ARRIVALS_SQL,
     "superseded_corrections": SUPERSEDED_CORRECTIONS_SQL,
     "pm25_to_aqi": PM25_TO_AQI_SQL,
+    "geocode_requests": GEOCODE_REQUESTS_SQL,
 }

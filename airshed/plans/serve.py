@@ -262,3 +262,26 @@ def write_forecast_json(forecast: DataFrame, path: str) -> DataFrame:
 def parse_export(text: str) -> dict:
     """Parse one exported line back into its mapping (used by readers and tests)."""
     return json.loads(text)
+
+
+# What geocode_requests returns, in DuckDB SQL over ``forecast_requests`` and
+# ``gazetteer`` views. White space is Unicode's White_Space set, listed by code
+# point (U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A,
+# U+2028, U+2029, U+202F, U+205F, U+3000), plus the separators U+001C-U+001F.
+_WS_CLASS = r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+GEOCODE_REQUESTS_SQL = f"""
+WITH requests AS (
+    SELECT request_id, any_value(address) AS address FROM forecast_requests GROUP BY request_id
+),
+keyed_requests AS (
+    SELECT request_id, trim(regexp_replace(lower(address), '{_WS_CLASS}+', ' ', 'g'), ' ') AS key FROM requests
+),
+places AS (
+    SELECT trim(regexp_replace(lower(address), '{_WS_CLASS}+', ' ', 'g'), ' ') AS key,
+           min({{'place_id': place_id, 'lat': lat, 'lon': lon}}) AS p
+    FROM gazetteer
+    GROUP BY 1
+)
+SELECT r.request_id, p.p IS NOT NULL AS matched, p.p.place_id AS place_id, p.p.lat AS lat, p.p.lon AS lon
+FROM keyed_requests r LEFT JOIN places p ON p.key = r.key
+"""

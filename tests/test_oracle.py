@@ -35,9 +35,10 @@ def _normal(df: pd.DataFrame, floats: set) -> pd.DataFrame:
     return out.sort_values(keys, na_position="first").reset_index(drop=True)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_its_sql(spark, data_dir, name):
-    root = f"{data_dir}/sf0.01"
+def test_query_matches_its_sql(spark, data_dir, name, folder):
+    root = f"{data_dir}/{folder}"
     con = duckdb.connect()
     for t in TABLES:
         path = f"{root}/{t}.parquet"
