@@ -66,8 +66,18 @@ def coordinate_keys(clean: DataFrame, centroids: DataFrame, digits: int = config
 
 def first_per_time_coord(keyed: DataFrame) -> DataFrame:
     """One row per raw time text and coordinate: the first by station id,
-    time text and sensor id."""
-    w = Window.partitionBy("datetime", "aq_lat", "aq_lon").orderBy("location_id", "sensors_id")
+    time text and sensor id.
+
+    Copies tied on those can still differ in name or value; a named copy
+    then stands over an unnamed one, then the smaller value, so the kept row
+    (and the name group it joins later) is the same in every run.
+    """
+    w = Window.partitionBy("datetime", "aq_lat", "aq_lon").orderBy(
+        "location_id",
+        "sensors_id",
+        F.col("location").asc_nulls_last(),
+        F.col("value").asc_nulls_last(),
+    )
     return (
         keyed.withColumn("_rn", F.row_number().over(w))
         .where("_rn = 1")
@@ -174,7 +184,9 @@ def station_hourly(clean: DataFrame) -> DataFrame:
     local hour (ties: smaller time text, then sensor id)."""
     local = pacific_offsets(clean)
     hour, diff = round_to_hour(F.col("local_time"))
-    w = Window.partitionBy("location_id", "_hour").orderBy("_diff", "datetime", "sensors_id")
+    w = Window.partitionBy("location_id", "_hour").orderBy(
+        "_diff", "datetime", "sensors_id", F.col("value").asc_nulls_last()
+    )
     return (
         local.withColumn("_hour", hour)
         .withColumn("_diff", diff)
