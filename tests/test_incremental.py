@@ -80,3 +80,39 @@ def test_incremental_runs_match_a_full_run(spark, data_dir, tmp_path, monkeypatc
 def first_uncommitted(archive_files, first_ledger, job):
     """Files in the final ledger that run 1 had not recorded at their final last_modified."""
     return job.ledger().join(first_ledger, ["file_path", "last_modified"], "left_anti").count()
+
+
+def test_one_changed_file_reads_few_buckets(spark, data_dir, tmp_path, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    readings = spark.read.parquet(f"{root}/readings.parquet")
+    archive_files = spark.read.parquet(f"{root}/archive_files.parquet")
+    stations = spark.read.parquet(f"{root}/stations.parquet")
+    job = IncrementalIngest(spark, str(tmp_path / "store"))
+    job.run(archive_files, readings, stations)
+    before = job.table()
+    expected = before.collect()
+
+    # The same file lands again a second later with the same rows.
+    one = job.ledger().orderBy("file_path").first()["file_path"]
+    later = F.col("last_modified") + F.expr("INTERVAL 1 SECOND")
+    listing = archive_files.withColumn(
+        "last_modified", F.when(F.col("file_path") == one, later).otherwise(F.col("last_modified"))
+    )
+    relanded = readings.where(F.col("source_file") == one).withColumn(
+        "landed_at", F.col("landed_at") + F.expr("INTERVAL 1 SECOND")
+    )
+    read = []
+    original = IncrementalIngest._rows_in
+
+    def recording(self, buckets):
+        read.append(list(buckets))
+        return original(self, buckets)
+
+    monkeypatch.setattr(IncrementalIngest, "_rows_in", recording)
+    out = job.run(listing, readings.unionByName(relanded), stations)
+    assert out["committed"] and out["n_changed"] == 1
+    assert read and all(len(b) <= 8 for b in read)
+    snapshot = spark.createDataFrame(expected, before.schema)
+    after = job.table()
+    assert after.count() == snapshot.count()
+    assert after.exceptAll(snapshot).count() == 0 and snapshot.exceptAll(after).count() == 0
