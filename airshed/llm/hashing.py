@@ -59,17 +59,19 @@ def blocks(batch: pa.RecordBatch, column: str, size: int = BLOCK_BYTES):
         at = end
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, is_word: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, starts: np.ndarray, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, in order, and where each text's words
-    begin among them (with the number of words last).
+    begin among them (with the number of words last). With ``prefixes``, the
+    hashes are a matrix whose further columns hold those of the words' first
+    so many bytes.
 
-    A word is a run of bytes in ``is_word``, with A-Z in lower case; it never
+    A word is a run of bytes in ``IS_WORD``, with A-Z in lower case; it never
     reaches over the end of a text.
     """
     n = len(data)
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
-    inside = is_word[data]
+        return np.zeros((0, 1 + len(prefixes)) if prefixes else 0, np.uint64), np.zeros(len(starts), np.int64)
+    inside = IS_WORD[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
@@ -87,7 +89,8 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, is_word: np.ndarray = IS_W
     back = np.full(n + 1, _INVERSE, np.uint64)
     back[0] = 1
     np.multiply.accumulate(back, out=back)
-    return mix((sums[last] - sums[first]) * back[first]), np.searchsorted(first, starts)
+    hashes = [mix((sums[end] - sums[first]) * back[first]) for end in (last, *(np.minimum(last, first + k) for k in prefixes))]
+    return np.stack(hashes, axis=1) if prefixes else hashes[0], np.searchsorted(first, starts)
 
 
 def shingle_hashes(words: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
