@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.session import ship_package
@@ -21,12 +21,16 @@ CANDIDATE_BLOCK = 8192
 DIMENSIONS = 8  # in a block
 
 
+def is_usable(column: str) -> Column:
+    """Whether a vector has components and all are finite numbers."""
+    finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce((F.size(column) > 0) & finite, F.lit(False))
+
+
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows (vec_id, embedding as doubles) whose vector and id are not null and
-    whose components are all finite numbers."""
-    x = F.col("embedding").cast("array<double>")
-    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return vectors.select("vec_id", x.alias("embedding")).where("vec_id is not null and size(embedding) > 0").where(finite)
+    """Rows (vec_id, embedding as doubles) that can be compared."""
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    return rows.where(F.col("vec_id").isNotNull() & is_usable("embedding"))
 
 
 def _pack(batches):
