@@ -208,23 +208,27 @@ def token_round_trip(spark: SparkSession, root: str, ranks_path: str | None = No
     return round_trip(spark.read.parquet(f"{root}/documents.parquet"), ranks_path)
 
 
-def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def round_trip(docs: DataFrame, ranks_path: str | None = None, with_ids: bool = False) -> DataFrame:
     """doc_id, n_tokens, ids_sha256 and decoded_sha256 (SHA-256 in hex of the
-    comma-joined ids and of the decoded bytes) for each row of ``docs``."""
+    comma-joined ids and of the decoded bytes) for each row of ``docs``, and the
+    ids themselves if asked for."""
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def digest(batches):
         for batch in batches:
             ids = batch.column("ids").to_pylist()
+            shown = {"ids": batch.column("ids")} if with_ids else {}
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
                     "n_tokens": pa.array([i.count(",") + 1 if i else 0 for i in ids], pa.int64()),
                     "ids_sha256": [hashlib.sha256(i.encode()).hexdigest() for i in ids],
                     "decoded_sha256": [hashlib.sha256(b).hexdigest() for b in decode_ids(ids, shared.value)],
+                    **shown,
                 }
             )
 
     encoded = encode_texts(docs.select(F.col("doc_id").cast("long"), "text"), ranks).select("doc_id", "ids")
-    return encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encoded.mapInArrow(digest, f"{schema}, ids string" if with_ids else schema)

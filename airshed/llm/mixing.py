@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.text import count_words
+from airshed.operators.joins import join_small
 from airshed.session import shared_dir
 
 #: ASCII white space, which separates words.
@@ -88,7 +89,7 @@ def mix_sources(
 
     ``docs`` has doc_id, text and source; ``quality`` has one positive weight
     per doc_id (others weigh 1). Returns one row per row of ``docs``:
-    doc_id, text_key (a hash of the text), source, size (words; null text: 0), source_size, target,
+    doc_id, row (a hash of doc_id, source and text), source, size (words; null text: 0), source_size, target,
     times (0 or more) and taken (= size x times). Keys come from a hash of the
     document, so a rerun takes the same ones. Repeated rows are documents of
     their own with tied keys; documents without words cost nothing and are taken
@@ -96,9 +97,9 @@ def mix_sources(
     than these three are ignored.
     """
     shared_dir(docs.sparkSession)
-    uniform = (F.xxhash64(F.lit(seed), "doc_id", "text_key").bitwiseAND(F.lit((1 << 52) - 1)) + F.lit(0.5)) / F.lit(float(1 << 52))
+    uniform = (F.xxhash64(F.lit(seed), "row").bitwiseAND(F.lit((1 << 52) - 1)) + F.lit(0.5)) / F.lit(float(1 << 52))
     rows = (
-        docs.select("doc_id", "source", count_words(F.col("text"), WHITE_SPACE).alias("size"), F.xxhash64("text").alias("text_key"))
+        docs.select("doc_id", "source", count_words(F.col("text"), WHITE_SPACE).alias("size"), F.xxhash64("doc_id", "source", "text").alias("row"))
         .join(quality.select("doc_id", "weight"), "doc_id", "left")
         .withColumn("key", -F.log(uniform) / F.coalesce("weight", F.lit(1.0)))
         .drop("weight")
@@ -132,10 +133,17 @@ def mix_sources(
     rows = rows.join(last, "stratum").withColumn("extra", F.col("extra") | F.coalesce(rank == F.col("last"), F.lit(False)))
     times = (F.col("epochs") + F.col("extra").cast("int")).cast("int")
     return rows.select(
-        "doc_id", "text_key", "source", "size", "source_size", "target", times.alias("times"), (F.col("size") * times).alias("taken")
+        "doc_id", "row", "source", "size", "source_size", "target", times.alias("times"), (F.col("size") * times).alias("taken")
     )
 
 
+def take_mix(docs: DataFrame, quality: DataFrame) -> DataFrame:
+    """The documents of the mix: each row of ``docs`` as often as it is taken."""
+    mix = mix_sources(docs, quality).groupBy("row").agg(F.max("times").alias("times")).where("times > 0")
+    taken = join_small(docs.withColumn("row", F.xxhash64("doc_id", "source", "text")), mix, "row", "inner")
+    return taken.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The mix over all documents, good documents preferred."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
