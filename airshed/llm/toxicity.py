@@ -25,6 +25,9 @@ PREFIXES = (4, 5)
 MOST_TOXIC = 3_000
 MOST_UNLABELLED = 6_000
 
+#: Bytes of these texts that are hashed at a time, to bound the driver's memory.
+FITTED_BYTES = 1 << 20
+
 EPOCHS = 150
 STEP = 0.05
 SPARSITY = 1e-4
@@ -52,13 +55,24 @@ def _soft(x: np.ndarray) -> np.ndarray:
 
 def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float) -> tuple[np.ndarray, float]:
     """Weights of all features and the bias. Most weights are zero."""
-    rows, cols = features(pa.concat_arrays([toxic, unlabelled]))
     n_toxic, n = len(toxic), len(toxic) + len(unlabelled)
-    in_toxic, in_all = np.bincount(cols[rows < n_toxic], minlength=FEATURES), np.bincount(cols, minlength=FEATURES)
+    batch = pa.record_batch({"text": pa.concat_arrays([toxic, unlabelled])})
+
+    def pieces(kept: np.ndarray | None = None):
+        start = 0
+        for piece in blocks(batch, "text", FITTED_BYTES):
+            rows, cols = features(piece.column("text"), kept)
+            yield rows + start, cols
+            start += piece.num_rows
+
+    in_toxic, in_all = np.zeros(FEATURES), np.zeros(FEATURES)
+    for rows, cols in pieces():
+        in_toxic += np.bincount(cols[rows < n_toxic], minlength=FEATURES)
+        in_all += np.bincount(cols, minlength=FEATURES)
     share = in_all / n
     spread = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / (n - n_toxic)) + 1e-12)
     telling = np.abs(in_toxic / n_toxic - (in_all - in_toxic) / (n - n_toxic)) > CERTAINTY * spread
-    rows, cols = rows[telling[cols]], cols[telling[cols]]
+    rows, cols = (np.concatenate(x) for x in zip(*pieces(telling)))
     used, cols = np.unique(cols, return_inverse=True)
     weights, bias = np.zeros(len(used)), -1.0
     first, second = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
