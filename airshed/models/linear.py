@@ -115,15 +115,12 @@ def weights_frame(spark: SparkSession, coef: np.ndarray) -> DataFrame:
 
 
 def fit(windows: DataFrame, l2: float, width: int = N_TERMS, horizon: int = config.HORIZON) -> tuple[DataFrame, dict]:
-    """Fit on all complete windows; returns the weight table and counts."""
+    """Fit on all complete windows; returns the weight table and counts.
+    Without any, all weights are unknown (NaN) and so are the predictions."""
     stats = gram_statistics(windows, None, width, horizon)
     spark = windows.sparkSession
-    if not stats:
-        raise ValueError("no windows to fit")
-    gram, cross, used, dropped = stats[0]
-    if used == 0:
-        raise ValueError("no complete windows to fit")
-    coef = solve_ridge(gram, cross, l2)
+    gram, cross, used, dropped = stats[0] if stats else (None, None, 0, 0)
+    coef = solve_ridge(gram, cross, l2) if used else np.full((width + 1, horizon), np.nan)
     return weights_frame(spark, coef), {"n_used": used, "n_left_out": dropped}
 
 
