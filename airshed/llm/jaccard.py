@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.components import LINKS, grouped, summarise
 from airshed.llm.hashing import blocks, mix, shingle_hashes, text_bytes, word_hashes
+from airshed.operators.joins import join_small
 from airshed.session import shared_dir, ship_package
 
 WIDTH = 5  # words in a shingle
@@ -159,7 +160,7 @@ def jaccard_join(docs: DataFrame, least: float = 0.8, recall: float = 0.999) ->
         groups = groups.groupBy("n", "shingles", "who").agg(F.min(F.struct("tree", "prefix")).alias("g")).select("g.*", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
         members = met.join(groups, ["tree", "prefix"]).select("id", "tree", "prefix", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("part"))
         members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks").checkpoint()
-        sets = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
+        sets = join_small(docs, members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
         rows = members.join(classes.select("id", "copies", "signature"), "id").join(sets.dropDuplicates(["id"]), "id")
         rows = rows.withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other"))
         new = rows.groupBy("tree", "prefix", "first", "second").applyInArrow(_compare(depth, before, least), f"{LINKS}, similar array<long>").checkpoint()
@@ -182,8 +183,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     classes = jaccard_join(docs).checkpoint()
     dropped = classes.where("class_id <> doc_id").select("doc_id").distinct()
     repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    kept = join_small(docs, dropped, "doc_id", "left_anti")
+    once, more = join_small(kept, repeated, "doc_id", "left_anti"), join_small(kept, repeated, "doc_id", "left_semi")
+    return once.unionByName(more.dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
