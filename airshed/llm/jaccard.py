@@ -38,16 +38,27 @@ _MULTIPLY = (mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1
 
 
 def shingle_sets(texts: pa.Array):
-    """The sorted distinct shingles of each text, hashed to 64 bits."""
+    """The sorted distinct shingles of each text, hashed to 48 bits."""
     hashes, starts = shingle_hashes(*word_hashes(*text_bytes(texts)), WIDTH)
     for begin, end in zip(starts[:-1], starts[1:]):
-        yield np.unique(hashes[begin:end])
+        yield np.unique(hashes[begin:end] >> np.uint64(16))
+
+
+def pack(shingles: np.ndarray) -> bytes:
+    """The shingles in six bytes each."""
+    return shingles.astype("<u8").view("<u2").reshape(-1, 4)[:, :3].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    parts = np.zeros((len(packed) // 6, 4), "<u2")
+    parts[:, :3] = np.frombuffer(packed, "<u2").reshape(-1, 3)
+    return parts.view("<u8").ravel()
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The least of the shingles' hashes, for each of TREES * DEPTH hash functions."""
     low = np.full(TREES * DEPTH, np.iinfo(np.uint32).max, np.uint32)
-    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    short = shingles.astype(np.uint32)
     for start in range(0, len(short), 4096):
         x = short[start : start + 4096, None] * _MULTIPLY
         low = np.minimum(low, (x ^ x >> np.uint32(15)).min(axis=0))
@@ -72,7 +83,7 @@ def _sketch(batches):
 def _sets(batches):
     for whole in batches:
         for batch in blocks(whole, "text"):
-            sets = [s.tobytes() for s in shingle_sets(batch.column("text"))]
+            sets = [pack(s) for s in shingle_sets(batch.column("text"))]
             yield pa.record_batch({"id": batch.column("doc_id"), "shingles": pa.array(sets, pa.binary())})
 
 
@@ -98,7 +109,7 @@ def _compare(depth: int, before: int, least: float):
     """Links within a block, or between two, of one group of prefix ``depth``."""
 
     def compare(table: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        sets = [unpack(x) for x in table.column("shingles").to_pylist()]
         marks = np.stack([np.frombuffer(x, np.uint32) for x in table.column("signature").to_pylist()]).reshape(-1, TREES, DEPTH)
         part, tree = table.column("part").to_numpy(), table.column("tree")[0].as_py()
         one_block = table.column("first")[0].as_py() == table.column("second")[0].as_py()
