@@ -68,7 +68,7 @@ class WeatherStream:
         return tables.run_available(stream, self.handle, checkpoint)
 
     def weather(self) -> DataFrame:
-        return self.spark.read.parquet(self.weather_path).select(*responses.WEATHER_COLUMNS)
+        return tables.read_table(self.spark, self.weather_path).select(*responses.WEATHER_COLUMNS)
 
     def processed(self) -> DataFrame:
         return self.spark.read.parquet(self.processed_path)

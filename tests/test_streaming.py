@@ -85,6 +85,35 @@ def test_replayed_and_late_batches_change_nothing(spark, tmp_path):
     assert _same(job.quality(), reports.data_quality_report(everything))
 
 
+def test_landing_split_over_batches_keeps_all_rows(spark, tmp_path):
+    job = ReadingsStream(spark, str(tmp_path / "store"), n_buckets=4, quality=True)
+    first, second, third = _landings()
+    for i, rows in enumerate([first[:1], first[1:3], first[3:] + second, third[:1], third[1:]]):
+        job.handle(spark.createDataFrame(rows, SCHEMA), i)
+    job.handle(spark.createDataFrame(third[1:], SCHEMA), 4)  # the last batch again after a failure
+    everything = _all_rows(spark)
+    assert _same(job.current(), current_rows(everything))
+    assert _same(job.quality(), reports.data_quality_report(everything))
+
+
+def test_correction_that_leaves_no_hours_clears_them(spark, tmp_path):
+    job = ReadingsStream(spark, str(tmp_path / "store"), n_buckets=4, hourly=True)
+    job.handle(spark.createDataFrame([_row(1, 0, 5.0, "f1", _t(2))], SCHEMA), 0)
+    assert job.hourly_aqi().count() == 1
+    job.handle(spark.createDataFrame([_row(1, 0, 5.0, "f1", _t(3), param="pm10")], SCHEMA), 1)
+    assert job.hourly_aqi().count() == 0
+
+
+def test_half_written_staging_folder_is_written_again(spark, tmp_path):
+    job = ReadingsStream(spark, str(tmp_path / "store"), n_buckets=4)
+    rows = spark.createDataFrame(_landings()[0], SCHEMA)
+    stage = tmp_path / "store" / "current_staging" / "batch=0"
+    rows.limit(1).write.parquet(str(stage))
+    (stage / "_SUCCESS").unlink()
+    job.handle(rows, 0)
+    assert _same(job.current(), rows)
+
+
 def _weather_body(lat, lon, times, temps):
     hourly = {"time": times, **{v: [1.0] * len(times) for v in responses.config.WEATHER_VARS}}
     hourly["temperature_2m"] = temps
