@@ -112,44 +112,49 @@ def unflatten(vec: np.ndarray, s: Settings, channels: int, horizon: int) -> dict
 # Forward and backward -------------------------------------------------------
 
 
-def _sigmoid(z: np.ndarray) -> np.ndarray:
-    return 0.5 * (np.tanh(0.5 * z) + 1.0)
+def _gate_form(u: int, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and offsets that turn one tanh over all gates into sigmoids
+    (input, forget and output gate) and a tanh (cell candidate)."""
+    factor = np.full(4 * u, 0.5, dtype)
+    factor[2 * u : 3 * u] = 1.0
+    return factor, 1 - factor
 
 
 def forward(params, s: Settings, x: np.ndarray, rng: np.random.Generator | None = None):
     """Predictions for x of shape (batch, hours, channels), with the cache
-    backward needs. Dropout is applied only when ``rng`` is given."""
+    backward needs. Dropout is applied only when ``rng`` is given.
+
+    Inside, hours come first, and each layer's input is multiplied for all hours
+    at once. Results have the precision of ``x`` and the weights.
+    """
     n, steps, _ = x.shape
-    seq = x
+    seq = np.ascontiguousarray(x.transpose(1, 0, 2))
     caches = []
     for i, u in enumerate(s.units):
         w = params[f"lstm{i}_kernel"]
-        b = params[f"lstm{i}_bias"]
-        h = np.zeros((n, u))
-        c = np.zeros((n, u))
-        hs = np.empty((n, steps, u))
-        step_cache = []
+        width = w.shape[0] - u
+        gates = seq @ w[:width] + params[f"lstm{i}_bias"]
+        factor, offset = _gate_form(u, w.dtype)
+        hs = np.zeros((steps + 1, n, u), w.dtype)
+        cs = np.zeros((steps + 1, n, u), w.dtype)
+        tcs = np.empty((steps, n, u), w.dtype)
         for t in range(steps):
-            xh = np.concatenate([seq[:, t, :], h], axis=1)
-            z = xh @ w + b
-            ig = _sigmoid(z[:, :u])
-            fg = _sigmoid(z[:, u : 2 * u])
-            gg = np.tanh(z[:, 2 * u : 3 * u])
-            og = _sigmoid(z[:, 3 * u :])
-            c_prev = c
-            c = fg * c_prev + ig * gg
-            tc = np.tanh(c)
-            h = og * tc
-            hs[:, t, :] = h
-            step_cache.append((xh, ig, fg, gg, og, c_prev, tc))
+            g = gates[t]
+            g += hs[t] @ w[width:]
+            g *= factor
+            np.tanh(g, out=g)
+            g *= factor
+            g += offset
+            cs[t + 1] = g[:, u : 2 * u] * cs[t] + g[:, :u] * g[:, 2 * u : 3 * u]
+            np.tanh(cs[t + 1], out=tcs[t])
+            np.multiply(g[:, 3 * u :], tcs[t], out=hs[t + 1])
         keep = None
         p = s.dropout[i]
-        last_layer = i == len(s.units) - 1
-        out = hs[:, -1, :] if last_layer else hs
+        out = hs[-1] if i == len(s.units) - 1 else hs[1:]
         if rng is not None and p > 0:
-            keep = (rng.random(out.shape) >= p) / (1.0 - p)
+            keep = ((rng.random(out.shape) >= p) / (1.0 - p)).astype(w.dtype)
             out = out * keep
-        caches.append((step_cache, keep))
+        caches.append(((seq, gates, hs, cs, tcs), keep))
         seq = out
     y_hat = seq @ params["dense_kernel"] + params["dense_bias"]
     return y_hat, (x, caches, seq)
@@ -157,47 +162,38 @@ def forward(params, s: Settings, x: np.ndarray, rng: np.random.Generator | None
 
 def backward(params, s: Settings, cache, d_yhat: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of a loss with respect to every weight, given d loss / d y_hat."""
-    x, caches, top = cache
+    _, caches, top = cache
     grads = {"dense_kernel": top.T @ d_yhat, "dense_bias": d_yhat.sum(axis=0, keepdims=True)}
     d_out = d_yhat @ params["dense_kernel"].T
-    n, steps, _ = x.shape
     for i in range(len(s.units) - 1, -1, -1):
         u = s.units[i]
-        step_cache, keep = caches[i]
+        (seq, gates, hs, cs, tcs), keep = caches[i]
         if keep is not None:
             d_out = d_out * keep
-        if i == len(s.units) - 1:
-            d_hs = np.zeros((n, steps, u))
-            d_hs[:, -1, :] = d_out
-        else:
-            d_hs = d_out
         w = params[f"lstm{i}_kernel"]
-        in_width = w.shape[0] - u
-        dw = np.zeros_like(w)
-        db = np.zeros((1, 4 * u))
-        d_in = np.empty((n, steps, in_width))
-        dh_next = np.zeros((n, u))
-        dc_next = np.zeros((n, u))
-        for t in range(steps - 1, -1, -1):
-            xh, ig, fg, gg, og, c_prev, tc = step_cache[t]
-            dh = d_hs[:, t, :] + dh_next
-            do = dh * tc
-            dc = dc_next + dh * og * (1.0 - tc * tc)
-            di = dc * gg
-            dg = dc * ig
-            df = dc * c_prev
-            dz = np.concatenate(
-                [di * ig * (1 - ig), df * fg * (1 - fg), dg * (1 - gg * gg), do * og * (1 - og)], axis=1
-            )
-            dw += xh.T @ dz
-            db += dz.sum(axis=0, keepdims=True)
-            dxh = dz @ w.T
-            d_in[:, t, :] = dxh[:, :in_width]
-            dh_next = dxh[:, in_width:]
-            dc_next = dc * fg
-        grads[f"lstm{i}_kernel"] = dw
-        grads[f"lstm{i}_bias"] = db
-        d_out = d_in
+        width = w.shape[0] - u
+        back = np.ascontiguousarray(w[width:].T)
+        last_layer = i == len(s.units) - 1
+        dz = np.empty_like(gates)
+        dh = d_out if last_layer else d_out[-1]
+        dc = np.zeros_like(dh)
+        for t in range(len(gates) - 1, -1, -1):
+            ig, fg, gg, og = (gates[t][:, k * u : (k + 1) * u] for k in range(4))
+            tc = tcs[t]
+            dc = dc + dh * og * (1 - tc * tc)
+            dz[t, :, :u] = dc * gg * ig * (1 - ig)
+            dz[t, :, u : 2 * u] = dc * cs[t] * fg * (1 - fg)
+            dz[t, :, 2 * u : 3 * u] = dc * ig * (1 - gg * gg)
+            dz[t, :, 3 * u :] = dh * tc * og * (1 - og)
+            dc = dc * fg
+            dh = dz[t] @ back
+            if t and not last_layer:
+                dh += d_out[t - 1]
+        flat = dz.reshape(-1, 4 * u)
+        grads[f"lstm{i}_kernel"] = np.concatenate([seq.reshape(-1, width).T @ flat, hs[:-1].reshape(-1, u).T @ flat])
+        grads[f"lstm{i}_bias"] = flat.sum(axis=0, keepdims=True)
+        if i:
+            d_out = dz @ w[:width].T
     return grads
 
 
@@ -247,7 +243,7 @@ def _window_arrays(batch: pa.RecordBatch, hours: int, channels: int, horizon: in
     x, okx = list_matrix(batch.column("x"), hours * channels)
     y, oky = list_matrix(batch.column("y"), horizon)
     ok = okx & oky
-    return x[ok].reshape(-1, hours, channels), y[ok]
+    return x[ok].reshape(-1, hours, channels).astype(np.float32), y[ok].astype(np.float32)
 
 
 # Partial results of an epoch job: kind 0 rows carry chunks of a trained
@@ -263,8 +259,8 @@ DIRECT_COLLECT_LIMIT = 4_000_000
 
 def _partial_rows(kind: int, vec: np.ndarray, weight: float) -> pa.RecordBatch:
     """A weighted vector as (kind, chunk, n, vals) rows."""
-    chunks = [vec[i : i + STATE_CHUNK] * weight for i in range(0, len(vec), STATE_CHUNK)]
-    vals = pa.array([c.tolist() for c in chunks], type=pa.list_(pa.float64()))
+    chunks = range(0, len(vec), STATE_CHUNK)
+    vals = pa.ListArray.from_arrays(pa.array([*chunks, len(vec)], pa.int32()), pa.array(vec * weight))
     return pa.RecordBatch.from_arrays(
         [
             pa.array(np.full(len(chunks), kind, dtype=np.int32)),
@@ -294,7 +290,7 @@ def _sse(params, s: Settings, x: np.ndarray, y: np.ndarray, rows: int = 256) ->
     total = 0.0
     for start in range(0, len(x), rows):
         d = forward(params, s, x[start : start + rows])[0] - y[start : start + rows]
-        total += float(np.sum(d * d))
+        total += float(np.sum(d * d, dtype=np.float64))
     return total
 
 
@@ -339,7 +335,7 @@ def epoch_job(
                     if len(x):
                         data[kind][0].append(x)
                         data[kind][1].append(y)
-        local = TrainState.unpack(packed.value)
+        local = TrainState.unpack(packed.value.astype(np.float32))
         vx, vy = data[_VALIDATED]
         if vx:
             x, y = np.concatenate(vx), np.concatenate(vy)
@@ -360,7 +356,7 @@ def epoch_job(
                 adam_step(local, flatten(grads, s, shape.channels, shape.horizon), s.learning_rate)
                 loss_sum += loss
                 n_batches += 1
-            vec = np.concatenate([local.pack(), [loss_sum / len(x), float(n_batches) / len(x)]])
+            vec = np.concatenate([local.pack().astype(np.float64), [loss_sum / len(x), float(n_batches) / len(x)]])
             yield _partial_rows(_TRAINED, vec, float(len(x)))
 
     partials = rows.mapInArrow(run, _PARTIAL_SCHEMA)
