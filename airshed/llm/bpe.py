@@ -149,15 +149,16 @@ def _counted(counts: Counter) -> pa.RecordBatch:
     return pa.record_batch({"word": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
 
 
-def common_words(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WORDS) -> dict[str, str]:
-    """The comma-joined ids of the ``most`` most frequent distinct words."""
+def common_words(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WORDS) -> pa.Table:
+    """(word, ids) of the ``most`` most frequent distinct words, ids comma-joined. As an
+    Arrow table they take a tenth of the driver's memory that Python strings would."""
     shared_dir(docs.sparkSession)
     counts = docs.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "word").limit(most).select("word").checkpoint()
     top = top.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     by_chars = {piece.decode(_LATIN): rank for piece, rank in ranks.items()}
     ids = with_map(by_chars, "int", lambda m: encode_word(F.decode(F.encode("word", "UTF-8"), _LATIN), m))
-    return dict(top.select("word", ids.alias("ids")).collect())
+    return top.select("word", ids.alias("ids")).toArrow()
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WORDS) -> DataFrame:
@@ -172,7 +173,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WO
     shared = docs.sparkSession.sparkContext.broadcast((common_words(docs, ranks, most), ranks))
 
     def encode(batches):
-        known, ranks = shared.value
+        words, ranks = shared.value
+        known = dict(zip(*(column.to_pylist() for column in words.select(["word", "ids"]).columns)))
 
         @lru_cache(RARE_WORDS)
         def fold(word: str) -> str:
