@@ -5,14 +5,15 @@ layers (tanh cells, sigmoid gates, each layer followed by dropout) and a
 dense head to the next 24 scaled PM2.5 values, under squared error with
 Adam.
 
-Training never gathers windows. Every epoch is one Spark job: the current
-weights and optimiser state are broadcast, each partition runs shuffled
-mini-batches of its own windows inside a ``mapInArrow`` task, and the
-resulting states are averaged weighted by the windows each task used (the
-sums are combined per chunk of the state vector by a grouped aggregation,
-so no single task sees all partial states). Validation loss is one more
-distributed pass. Only the state vector, whose size depends on the layer
-sizes and never on the data, reaches the driver.
+Training never gathers windows. They are packed once into shards of about
+``SHARD_WINDOWS`` windows. Every epoch is one Spark job: the current weights and
+optimiser state are broadcast, each shard runs shuffled mini-batches from there
+inside a ``mapInArrow`` task, and the resulting states are averaged weighted by
+the windows of their shards (summed per chunk of the state vector by a grouped
+aggregation, so no single task sees all partial states). Shards depend on the
+windows alone, so the fitted weights do not change with the number of cores.
+Only the state vector, whose size depends on the layer sizes and never on the
+data, reaches the driver.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from airshed.models.arrays import list_matrix, matrix_list
 
 STATE_CHUNK = 8192
 
+# Windows per shard, about: a multiple of the mini-batch, and 2.5 MB as packed.
+SHARD_WINDOWS = 1024
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -239,11 +243,29 @@ def adam_step(state: TrainState, grad: np.ndarray, lr: float) -> None:
 # Distributed passes -------------------------------------------------------------
 
 
-def _window_arrays(batch: pa.RecordBatch, hours: int, channels: int, horizon: int):
-    x, okx = list_matrix(batch.column("x"), hours * channels)
-    y, oky = list_matrix(batch.column("y"), horizon)
-    ok = okx & oky
-    return x[ok].reshape(-1, hours, channels).astype(np.float32), y[ok].astype(np.float32)
+@dataclass(frozen=True)
+class Shape:
+    hours: int = config.HISTORY
+    channels: int = len(config.CHANNELS)
+    horizon: int = config.HORIZON
+
+
+def pack_windows(windows: DataFrame, n: int, shape: Shape = Shape(), size: int = SHARD_WINDOWS) -> DataFrame:
+    """``n`` windows as one row per shard: x and y of its complete windows in
+    single precision, as bytes, in the order of the window key."""
+    shards = max(1, math.ceil(n / size))
+    key = ["key_lat", "key_lon", "anchor_time"]
+    shard = F.pmod(F.xxhash64("key_lat", "key_lon", F.col("anchor_time").cast("string")), F.lit(shards)).cast("int")
+
+    def pack(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(k, "ascending") for k in key]).combine_chunks()
+        x, okx = list_matrix(group.column("x").chunk(0), shape.hours * shape.channels)
+        y, oky = list_matrix(group.column("y").chunk(0), shape.horizon)
+        packed = [[a[okx & oky].astype(np.float32).tobytes()] for a in (x, y)]
+        return pa.table({"shard": group.column("shard")[:1], "x": packed[0], "y": packed[1]})
+
+    rows = windows.select(shard.alias("shard"), *key, "x", "y").groupBy("shard").applyInArrow(pack, "shard int, x binary, y binary")
+    return rows.repartitionByRange(shards, "shard")
 
 
 # Partial results of an epoch job: kind 0 rows carry chunks of a trained
@@ -252,20 +274,15 @@ _TRAINED = 0
 _VALIDATED = 1
 _PARTIAL_SCHEMA = "kind int, chunk int, n double, vals array<double>"
 
-# Largest total size of per-task partial states, in doubles, that is
-# collected as is; beyond it the partials are summed per chunk first.
-DIRECT_COLLECT_LIMIT = 4_000_000
-
-
-def _partial_rows(kind: int, vec: np.ndarray, weight: float) -> pa.RecordBatch:
-    """A weighted vector as (kind, chunk, n, vals) rows."""
+def _partial_rows(kind: int, vec: np.ndarray, n: int) -> pa.RecordBatch:
+    """A vector summed over ``n`` windows as (kind, chunk, n, vals) rows."""
     chunks = range(0, len(vec), STATE_CHUNK)
-    vals = pa.ListArray.from_arrays(pa.array([*chunks, len(vec)], pa.int32()), pa.array(vec * weight))
+    vals = pa.ListArray.from_arrays(pa.array([*chunks, len(vec)], pa.int32()), pa.array(vec))
     return pa.RecordBatch.from_arrays(
         [
             pa.array(np.full(len(chunks), kind, dtype=np.int32)),
             pa.array(np.arange(len(chunks), dtype=np.int32)),
-            pa.array(np.full(len(chunks), weight)),
+            pa.array(np.full(len(chunks), float(n))),
             vals,
         ],
         names=["kind", "chunk", "n", "vals"],
@@ -279,13 +296,6 @@ def _sum_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Shape:
-    hours: int = config.HISTORY
-    channels: int = len(config.CHANNELS)
-    horizon: int = config.HORIZON
-
-
 def _sse(params, s: Settings, x: np.ndarray, y: np.ndarray, rows: int = 256) -> float:
     total = 0.0
     for start in range(0, len(x), rows):
@@ -294,9 +304,27 @@ def _sse(params, s: Settings, x: np.ndarray, y: np.ndarray, rows: int = 256) ->
     return total
 
 
+def _train_shard(
+    state: TrainState, s: Settings, x: np.ndarray, y: np.ndarray, rng: np.random.Generator, batch_size: int, shape: Shape
+) -> np.ndarray:
+    """One epoch over a shard's windows: the packed state, then the sum of the
+    mini-batch losses and their number."""
+    order = rng.permutation(len(x))
+    starts = range(0, len(order), batch_size)
+    loss_sum = 0.0
+    for start in starts:
+        idx = order[start : start + batch_size]
+        params = unflatten(state.weights, s, shape.channels, shape.horizon)
+        y_hat, cache = forward(params, s, x[idx], rng)
+        loss, d = mse_grad(y_hat, y[idx])
+        adam_step(state, flatten(backward(params, s, cache, d), s, shape.channels, shape.horizon), s.learning_rate)
+        loss_sum += loss
+    return np.concatenate([state.pack().astype(np.float64), [loss_sum / len(x), len(starts) / len(x)]])
+
+
 def epoch_job(
     train: DataFrame | None,
-    validation: DataFrame | None,
+    validation: DataFrame,
     state: TrainState,
     s: Settings,
     seed: int,
@@ -304,129 +332,49 @@ def epoch_job(
     shape: Shape = Shape(),
 ) -> tuple[TrainState | None, float, float, int]:
     """One Spark job that trains an epoch on ``train`` from ``state`` and,
-    in the same pass, scores ``state`` on ``validation``.
+    in the same pass, scores ``state`` on ``validation`` (both packed).
 
     Returns (averaged trained state, mean mini-batch training loss, mean
     squared validation error of the incoming state, training windows).
-    Either input may be None to skip that half.
+    Without ``train`` it only scores.
     """
-    spark = (train if train is not None else validation).sparkSession
-    packed = spark.sparkContext.broadcast(state.pack())
-    parts = []
+    packed = validation.sparkSession.sparkContext.broadcast(state.pack())
+    rows = validation.withColumn("kind", F.lit(_VALIDATED))
     if train is not None:
-        parts.append(train.select("x", "y").withColumn("_kind", F.lit(_TRAINED)))
-    if validation is not None:
-        parts.append(validation.select("x", "y").withColumn("_kind", F.lit(_VALIDATED)))
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    n_parts = rows.rdd.getNumPartitions()
+        rows = rows.unionByName(train.withColumn("kind", F.lit(_TRAINED)))
 
     def run(batches):
-        import pyspark
-
-        part = pyspark.TaskContext.get().partitionId()
-        rng = np.random.default_rng([seed, part])
-        data = {_TRAINED: ([], []), _VALIDATED: ([], [])}
+        start = packed.value.astype(np.float32)
+        sums: dict[int, tuple[np.ndarray, int]] = {}
         for b in batches:
-            kinds = b.column("_kind").to_numpy(zero_copy_only=False)
-            for kind in (_TRAINED, _VALIDATED):
-                sel = kinds == kind
-                if sel.any():
-                    x, y = _window_arrays(b.filter(pa.array(sel)), shape.hours, shape.channels, shape.horizon)
-                    if len(x):
-                        data[kind][0].append(x)
-                        data[kind][1].append(y)
-        local = TrainState.unpack(packed.value.astype(np.float32))
-        vx, vy = data[_VALIDATED]
-        if vx:
-            x, y = np.concatenate(vx), np.concatenate(vy)
-            params = unflatten(local.weights, s, shape.channels, shape.horizon)
-            yield _partial_rows(_VALIDATED, np.array([_sse(params, s, x, y), float(y.size)]), 1.0)
-        tx, ty = data[_TRAINED]
-        if tx:
-            x, y = np.concatenate(tx), np.concatenate(ty)
-            order = rng.permutation(len(x))
-            loss_sum = 0.0
-            n_batches = 0
-            for start in range(0, len(order), batch_size):
-                idx = order[start : start + batch_size]
-                params = unflatten(local.weights, s, shape.channels, shape.horizon)
-                y_hat, cache = forward(params, s, x[idx], rng)
-                loss, d = mse_grad(y_hat, y[idx])
-                grads = backward(params, s, cache, d)
-                adam_step(local, flatten(grads, s, shape.channels, shape.horizon), s.learning_rate)
-                loss_sum += loss
-                n_batches += 1
-            vec = np.concatenate([local.pack().astype(np.float64), [loss_sum / len(x), float(n_batches) / len(x)]])
-            yield _partial_rows(_TRAINED, vec, float(len(x)))
-
-    partials = rows.mapInArrow(run, _PARTIAL_SCHEMA)
-    if n_parts * (len(packed.value) + 2) <= DIRECT_COLLECT_LIMIT:
-        collected = partials.collect()
-        sums: dict = {}
-        for r in collected:
-            key = (r["kind"], r["chunk"])
-            v = np.asarray(r["vals"], dtype=float)
-            if key in sums:
-                sums[key][0] += r["n"]
-                sums[key][1] += v
-            else:
-                sums[key] = [r["n"], v]
-        summed = [{"kind": k[0], "chunk": k[1], "n": n, "vals": v} for k, (n, v) in sums.items()]
-    else:
-        summed = partials.groupBy("kind", "chunk").applyInPandas(_sum_chunk, _PARTIAL_SCHEMA).collect()
+            for kind, shard, xs, ys in zip(*(b.column(c).to_pylist() for c in ("kind", "shard", "x", "y"))):
+                x = np.frombuffer(xs, np.float32).reshape(-1, shape.hours, shape.channels)
+                y = np.frombuffer(ys, np.float32).reshape(-1, shape.horizon)
+                if not len(x):
+                    continue
+                local = TrainState.unpack(start)
+                if kind == _TRAINED:
+                    vec = len(x) * _train_shard(local, s, x, y, np.random.default_rng([seed, shard]), batch_size, shape)
+                else:
+                    vec = np.array([_sse(unflatten(local.weights, s, shape.channels, shape.horizon), s, x, y), float(y.size)])
+                total, n = sums.get(kind, (0.0, 0))
+                sums[kind] = (total + vec, n + len(x))
+        for kind, (total, n) in sums.items():
+            yield _partial_rows(kind, total, n)
+
+    partials = rows.select("kind", "shard", "x", "y").mapInArrow(run, _PARTIAL_SCHEMA)
+    summed = partials.groupBy("kind", "chunk").applyInPandas(_sum_chunk, _PARTIAL_SCHEMA).collect()
     packed.unpersist()
     trained = sorted((r for r in summed if r["kind"] == _TRAINED), key=lambda r: r["chunk"])
     validated = [r for r in summed if r["kind"] == _VALIDATED]
-    val_loss = float("nan")
-    if validated and validated[0]["vals"][1] > 0:
-        val_loss = float(validated[0]["vals"][0] / validated[0]["vals"][1])
+    val_loss = validated[0]["vals"][0] / validated[0]["vals"][1] if validated else float("nan")
     if train is None:
         return None, float("nan"), val_loss, 0
     if not trained:
         raise ValueError("no complete windows to train on")
     n = trained[0]["n"]
     vec = np.concatenate([np.asarray(r["vals"], dtype=float) for r in trained]) / n
-    loss = float(vec[-2] / vec[-1]) if vec[-1] > 0 else float("nan")
-    return TrainState.unpack(vec[:-2]), loss, val_loss, int(round(n))
-
-
-def train_epoch(
-    windows: DataFrame,
-    state: TrainState,
-    s: Settings,
-    seed: int,
-    batch_size: int = config.BATCH_SIZE,
-    shape: Shape = Shape(),
-) -> tuple[TrainState, float, int]:
-    """One data-parallel epoch; returns the averaged state, the mean
-    training loss over mini-batches and the number of windows used."""
-    new, loss, _, n = epoch_job(windows, None, state, s, seed, batch_size, shape)
-    return new, loss, n
-
-
-def mean_loss(windows: DataFrame, weights: np.ndarray, s: Settings, shape: Shape = Shape()) -> tuple[float, int]:
-    """Mean squared error over every complete window, in scaled units."""
-    spark = windows.sparkSession
-    bw = spark.sparkContext.broadcast(weights)
-
-    def run(batches):
-        params = unflatten(bw.value, s, shape.channels, shape.horizon)
-        sse = 0.0
-        n = 0
-        for b in batches:
-            x, y = _window_arrays(b, shape.hours, shape.channels, shape.horizon)
-            for start in range(0, len(x), 256):
-                y_hat, _ = forward(params, s, x[start : start + 256])
-                d = y_hat - y[start : start + 256]
-                sse += float(np.sum(d * d))
-                n += d.size
-        yield pa.RecordBatch.from_arrays([pa.array([sse]), pa.array([n], pa.int64())], names=["sse", "n"])
-
-    r = windows.select("x", "y").mapInArrow(run, "sse double, n long").agg(F.sum("sse"), F.sum("n")).first()
-    bw.unpersist()
-    if not r[1]:
-        return float("nan"), 0
-    return float(r[0] / r[1]), int(r[1] // shape.horizon)
+    return TrainState.unpack(vec[:-2]), float(vec[-2] / vec[-1]), val_loss, int(round(n))
 
 
 @dataclass
@@ -447,7 +395,7 @@ def fit(
     seed: int = 0,
     shape: Shape = Shape(),
 ) -> FitResult:
-    """Train for up to ``epochs``; with ``patience``, stop when validation
+    """Train on packed windows for up to ``epochs``; with ``patience``, stop when validation
     loss has not improved for that many epochs and keep the best weights.
 
     The validation loss of epoch e's weights is computed in the same Spark
@@ -515,6 +463,12 @@ def weights_table(spark, result: FitResult, shape: Shape = Shape()) -> DataFrame
     return spark.createDataFrame(rows, "name string, n_rows int, n_cols int, values array<double>")
 
 
+def load_weights(table: DataFrame, s: Settings, shape: Shape = Shape()) -> np.ndarray:
+    """The weight vector that ``weights_table`` saved."""
+    saved = {r["name"]: np.array(r["values"]).reshape(r["n_rows"], r["n_cols"]) for r in table.collect()}
+    return flatten(saved, s, shape.channels, shape.horizon)
+
+
 # Settings search ----------------------------------------------------------------
 
 

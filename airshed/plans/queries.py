@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed import config
-from airshed.operators import cleaning, features, reports, series, spatial, windows
-from airshed.models import evaluate, linear
+from airshed.operators import agreement, audits, cleaning, features, reports, series, spatial, windows
+from airshed.models import evaluate, linear, skill
 from airshed.plans import serve
 from airshed.plans.prepare import PrepareRun, trailing_months as _trailing_months
 from airshed.plans.serve import ServeRun
@@ -369,3 +369,63 @@ def fit_sequence_forecaster(spark: SparkSession, root: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     return _train(spark, root, "train_and_evaluate").train_and_evaluate()
+
+
+def serve_trained_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Trains and saves the sequence model, then answers all requests with that
+    version. Without training windows there is no model and no forecast."""
+    run = _train(spark, root, "serve_trained_forecast")
+    version = run.evaluated[1]
+    forecast = ServeRun(spark, root, out_dir=f"{run.out_dir}/serve").forecast(version)
+    return forecast if version else forecast.limit(0)
+
+
+def forecast_skill_by_station(spark: SparkSession, root: str) -> DataFrame:
+    run = _train(spark, root, "forecast_skill_by_station")
+    return skill.forecast_skill(run.windows, run.target_scale[1])
+
+
+def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
+    run = _train(spark, root, "feature_ablation")
+    return skill.feature_ablation(run.windows, run.target_scale[1])
+
+
+# Audits and agreement between sources ----------------------------------------
+
+
+def aqi_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.aqi_episodes(_station_hourly(spark, root))
+
+
+def weather_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
+    apply_job_conf(spark)
+    return audits.weather_fetch_failures(read_table(spark, root, "weather_responses"), read_table(spark, root, "weather_topups"))
+
+
+def superseded_file_versions(spark: SparkSession, root: str) -> DataFrame:
+    apply_job_conf(spark)
+    return audits.superseded_file_versions(read_table(spark, root, "readings").unionByName(read_table(spark, root, "late_landings")))
+
+
+def station_pair_agreement(spark: SparkSession, root: str) -> DataFrame:
+    hourly = save_table(_station_hourly(spark, root), f"{job_dir(spark, 'station_pair_agreement')}/hourly")
+    return agreement.station_pair_agreement(hourly, catalog.catalog_stations(read_table(spark, root, "stations")))
+
+
+def provider_vs_sensors(spark: SparkSession, root: str) -> DataFrame:
+    run = _serve(spark, root, "provider_vs_sensors")
+    stations = catalog.catalog_stations(read_table(spark, root, "stations"))
+    return agreement.provider_vs_sensors(run.grid, run.pollution, _station_hourly(spark, root), stations)
+
+
+def weather_forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    run = _serve(spark, root, "weather_forecast_error")
+    return agreement.weather_forecast_error(run.weather, run.requests, run.table("request_outcomes"))
+
+
+def forecast_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts with what was then measured; also writes the scores per horizon."""
+    run = _serve(spark, root, "forecast_outcomes")
+    rows = save_table(agreement.forecast_outcomes(run.forecast(), run.table("request_outcomes")), f"{run.out_dir}/outcomes")
+    save_table(agreement.outcome_scores(rows), f"{run.out_dir}/outcome_scores")
+    return rows

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from airshed import config
 from airshed.functions import coord_key, normalize_address
-from airshed.models import linear
+from airshed.models import linear, recurrent
 from airshed.operators import features, series
 from airshed.operators.joins import join_small
 from airshed.session import apply_job_conf, job_dir
 from airshed.sources import responses
-from airshed.sources.store import load_artifacts, save_table
+from airshed.sources.store import load_artifacts, load_meta, save_table
 from airshed.sources.tables import read_table
 
 REQUEST = "request_id"
@@ -117,18 +117,19 @@ def persistence_forecast(last: DataFrame, horizons: DataFrame) -> DataFrame:
     return horizons.join(latest, REQUEST, "left")
 
 
-def linear_forecast(window: DataFrame, weights: DataFrame, value_mean: float, value_scale: float) -> DataFrame:
-    """Predict with a fitted linear model and return PM2.5 per horizon in µg/m³."""
-    scored = linear.predict(window.withColumnRenamed("last_time", "anchor_time"), weights, keys=[REQUEST, "anchor_time"])
-    return scored.select(
-        REQUEST,
-        F.posexplode("y_hat").alias("_h", "_z"),
-        "anchor_time",
-    ).select(
-        REQUEST,
-        (F.col("_h") + 1).cast("int").alias("horizon"),
-        F.timestamp_add("HOUR", F.col("_h") + 1, F.col("anchor_time")).alias("time"),
-        features.invert_scaler(F.col("_z"), value_mean, value_scale).alias("pm25"),
+def model_forecast(
+    window: DataFrame, horizons: DataFrame, meta: dict, weights: DataFrame, value_mean: float, value_scale: float
+) -> DataFrame:
+    """Predict with a saved model, linear or LSTM as ``meta`` says, and return
+    PM2.5 per horizon in µg/m³. An input that holds a null gets nulls."""
+    if meta["model"] == "lstm":
+        settings = recurrent.Settings.from_json(meta["params"])
+        scored = recurrent.predict(window, recurrent.load_weights(weights, settings), settings, keys=[REQUEST])
+    else:
+        scored = linear.predict(window, weights, keys=[REQUEST])
+    z = F.get("y_hat", F.col("horizon") - 1)
+    return horizons.join(scored, REQUEST, "left").select(
+        REQUEST, "horizon", "time", features.invert_scaler(z, value_mean, value_scale).alias("pm25")
     )
 
 
@@ -246,7 +247,8 @@ class ServeRun:
             loaded = load_artifacts(self.spark, artifacts, ["weights", "scaler"])
             self._scaler = features.scaler_values(loaded["scaler"])
             mean, scale = self._scaler[config.TARGET]
-            pred = linear_forecast(latest_window(self.features()), loaded["weights"], mean or 0.0, scale)
+            meta = load_meta(self.spark, artifacts)
+            pred = model_forecast(latest_window(self.features()), self.horizons, meta, loaded["weights"], mean or 0.0, scale)
         pred = pred.join(ok, REQUEST, "left_semi")
         out = series.with_aqi(pred, "pm25").select(REQUEST, "horizon", "time", "pm25", "aqi", "category")
         return save_table(out, f"{self.out_dir}/forecast")

@@ -31,8 +31,6 @@ DEFAULT_L2 = 1.0
 CHRONO_CUTS = ("2024-03-01 00:00:00", "2024-05-01 00:00:00")
 # Trials trained at the same time, each as its own chain of Spark jobs.
 CONCURRENT_TRIALS = 4
-# Fewest mini-batches a training task should run per epoch.
-MIN_BATCHES_PER_TASK = 8
 BACKTEST_MONTHS = ("2024-01", "2024-06")
 
 
@@ -143,13 +141,9 @@ class TrainRun:
         return counts
 
     def _complete_part(self, name: str) -> DataFrame:
-        """Complete windows of one split, written once with enough windows
-        per partition for several mini-batches per training task."""
-        n = self.split_counts[name]
-        cap = max(1, self.spark.sparkContext.defaultParallelism)
-        parts = max(1, min(cap, math.ceil(n / (config.BATCH_SIZE * MIN_BATCHES_PER_TASK))))
-        df = self.part(name).where(linear.complete()).select(*evaluate.WINDOW_KEY, "x", "y").repartition(parts)
-        return save_table(df, f"{self.out_dir}/complete_{name}")
+        """Complete windows of one split, packed for training and written once."""
+        windows = self.part(name).where(linear.complete())
+        return save_table(recurrent.pack_windows(windows, self.split_counts[name]), f"{self.out_dir}/complete_{name}")
 
     @cached_property
     def seq_train(self) -> DataFrame:
@@ -166,13 +160,16 @@ class TrainRun:
         epochs: int = config.SEARCH_EPOCHS,
     ) -> DataFrame:
         """Score seeded settings, each trained ``repeats`` times for ``epochs``
-        and scored by final validation loss; writes the trials table."""
+        and scored by final validation loss; writes the trials table. Without
+        windows to train on, all losses are null."""
         settings = recurrent.sample_settings(n_trials, self.seed)
         train, val = self.seq_train, self.seq_validation
         runs = [(t, r) for t in range(1, n_trials + 1) for r in range(1, repeats + 1)]
 
         def one(run):
             t, r = run
+            if not self.split_counts["train"]:
+                return (t, r, settings[t - 1].to_json(), None)
             res = recurrent.fit(
                 train, val, settings[t - 1], epochs=epochs, patience=None, seed=self.seed * 1000 + t * 10 + r
             )
@@ -201,47 +198,41 @@ class TrainRun:
         )
         return res, save_table(hist, f"{self.out_dir}/sequence_history")
 
-    def train_and_evaluate(self) -> DataFrame:
-        """Split, search, refit the best settings, score the test windows and
-        save weights, scaler and metrics as one new artifact version."""
+    @cached_property
+    def evaluated(self) -> tuple[DataFrame, str | None]:
+        """The metrics row and the saved version. Without windows to train or
+        validate on there is no model: no version, and null errors."""
         counts = self.split_counts
         best = evaluate.best_trial(self.trials).first()
-        if best is None:
-            raise ValueError("no trial produced a validation loss")
-        settings = recurrent.Settings.from_json(best["params"])
-        res, hist = self.fit_sequence(settings)
         mean, scale = self.target_scale
         test = self.part("test").where(linear.complete())
-        scored = recurrent.predict(test, res.weights, settings, keys=evaluate.WINDOW_KEY, carry=("y",))
-        test_rmse = evaluate.pooled_rmse(scored, mean, scale).first()["rmse"]
         base = test.select(*evaluate.WINDOW_KEY, "y", evaluate.persistence().alias("y_hat"))
-        baseline_rmse = evaluate.pooled_rmse(base, mean, scale).first()["rmse"]
+        tables, test_rmse = {}, None
+        if best is not None:
+            settings = recurrent.Settings.from_json(best["params"])
+            res, hist = self.fit_sequence(settings)
+            scored = recurrent.predict(test, res.weights, settings, keys=evaluate.WINDOW_KEY, carry=("y",))
+            test_rmse = evaluate.pooled_rmse(scored, mean, scale).first()["rmse"]
+            tables = {"weights": recurrent.weights_table(self.spark, res), "history": hist}
+        sizes = [counts[part] for part in ("train", "validation", "test", "dropped")]
+        row = (*sizes, best and best["trial"], test_rmse, evaluate.pooled_rmse(base, mean, scale).first()["rmse"])
         metrics = self.spark.createDataFrame(
-            [
-                (
-                    counts["train"],
-                    counts["validation"],
-                    counts["test"],
-                    counts["dropped"],
-                    int(best["trial"]),
-                    None if test_rmse is None else float(test_rmse),
-                    None if baseline_rmse is None else float(baseline_rmse),
-                )
-            ],
+            [row],
             "n_train long, n_validation long, n_test long, n_dropped long, best_trial int, "
             "test_rmse double, baseline_rmse double",
         )
+        if best is None:
+            return save_table(metrics, f"{self.out_dir}/metrics_without_model"), None
         version = save_artifacts(
             self.spark,
             f"{self.out_dir}/artifacts",
-            {
-                "weights": recurrent.weights_table(self.spark, res),
-                "scaler": self.prep.scaler,
-                "trials": self.trials,
-                "history": hist,
-                "metrics": metrics,
-            },
+            {**tables, "scaler": self.prep.scaler, "trials": self.trials, "metrics": metrics},
             {"model": "lstm", "params": best["params"], "best_epoch": res.best_epoch, "seed": self.seed},
         )
         log.info("sequence forecaster saved as %s", version)
-        return self.spark.read.parquet(f"{version}/metrics")
+        return self.spark.read.parquet(f"{version}/metrics"), version
+
+    def train_and_evaluate(self) -> DataFrame:
+        """Split, search, refit the best settings, score the test windows and
+        save weights, scaler and metrics as one new artifact version."""
+        return self.evaluated[0]

@@ -49,6 +49,11 @@ def load_artifacts(spark: SparkSession, version: str, names: list[str]) -> dict[
     return {name: spark.read.parquet(f"{version}/{name}") for name in names}
 
 
+def load_meta(spark: SparkSession, version: str) -> dict:
+    """What ``save_artifacts`` recorded about a version."""
+    return json.loads(spark.read.schema("meta string").json(f"{version}/_meta").first()["meta"])
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest complete artifact version under ``root``, if any."""
     jvm = spark.sparkContext._jvm

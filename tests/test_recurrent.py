@@ -58,10 +58,10 @@ def _sine_windows(spark, n, hours=6, horizon=3, seed=0):
 
 def test_data_parallel_training_lowers_loss_and_beats_persistence(spark):
     shape = recurrent.Shape(hours=6, channels=1, horizon=3)
-    train = _sine_windows(spark, 400, seed=1).repartition(3)
-    val = _sine_windows(spark, 100, seed=2).repartition(2)
+    train = recurrent.pack_windows(_sine_windows(spark, 400, seed=1), 400, shape, size=130)
+    val = _sine_windows(spark, 100, seed=2)
     s = recurrent.Settings((16,), (0.0,), 1e-2)
-    res = recurrent.fit(train, val, s, epochs=25, patience=5, seed=3, shape=shape)
+    res = recurrent.fit(train, recurrent.pack_windows(val, 100, shape), s, epochs=25, patience=5, seed=3, shape=shape)
     losses = [h[2] for h in res.history]
     assert losses[-1] < losses[0] / 3
     assert res.best_epoch == 1 + int(np.argmin(losses))
@@ -72,18 +72,18 @@ def test_data_parallel_training_lowers_loss_and_beats_persistence(spark):
     assert model < base
 
 
-def test_grouped_and_direct_sums_agree(spark, monkeypatch):
+def test_weights_do_not_depend_on_partitions(spark):
     shape = recurrent.Shape(hours=6, channels=1, horizon=3)
-    train = _sine_windows(spark, 120, seed=4).repartition(3)
-    s = recurrent.Settings((4,), (0.0,), 1e-2)
-    w = recurrent.flatten(recurrent.init_params(s, 1, 3, 0), s, 1, 3)
-    state = recurrent.TrainState(w, np.zeros_like(w), np.zeros_like(w))
-    direct = recurrent.epoch_job(train, train, state, s, 7, shape=shape)
-    monkeypatch.setattr(recurrent, "DIRECT_COLLECT_LIMIT", 0)
-    grouped = recurrent.epoch_job(train, train, state, s, 7, shape=shape)
-    assert np.allclose(direct[0].weights, grouped[0].weights)
-    assert math.isclose(direct[2], grouped[2], rel_tol=1e-12)
-    assert direct[3] == grouped[3] == 120
+    windows = _sine_windows(spark, 300, seed=4)
+    s = recurrent.Settings((4,), (0.2,), 1e-2)
+    fits = []
+    for parts in (1, 5):
+        train = recurrent.pack_windows(windows.repartition(parts), 300, shape, size=60).coalesce(parts)
+        fits.append(recurrent.fit(train, train, s, epochs=3, patience=None, seed=7, shape=shape))
+    assert np.allclose(fits[0].weights, fits[1].weights, atol=1e-6)
+    assert np.allclose(fits[0].history, fits[1].history, atol=1e-6)
+    saved = recurrent.load_weights(recurrent.weights_table(spark, fits[0], shape), s, shape)
+    assert np.array_equal(saved, fits[0].weights)
 
 
 def test_sampled_settings_stay_in_the_search_space():
