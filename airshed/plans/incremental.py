@@ -251,11 +251,13 @@ class IncrementalIngest:
 
     def _staged(self, rows: DataFrame, held: Lookup, stations: Lookup) -> DataFrame:
         """Rows of the files in the ledger ``held`` for the staged ``stations``."""
-        return stations.join(held.join(rows, ["source_file", "run"]), "location_id").select(*ROWS_SCHEMA.names)
+        staged = archive.by_path_station(held.join(rows, ["source_file", "run"]), lambda r: stations.join(r, "location_id"))
+        return staged.select(*ROWS_SCHEMA.names)
 
     def _staged_keys(self, keys: DataFrame, held: Lookup, stations: Lookup) -> DataFrame:
         """Keys of the files in the ledger ``held`` for the staged ``stations``."""
-        return stations.join(held.join(keys, ["source_file", "run"]), "location_id").select(*KEYS_SCHEMA.names)
+        staged = archive.by_path_station(held.join(keys, ["source_file", "run"]), lambda r: stations.join(r, "location_id"))
+        return staged.select(*KEYS_SCHEMA.names)
 
     def run(self, listing: DataFrame, readings: DataFrame, stations: DataFrame) -> dict:
         """Process what changed since the last committed run and commit.
@@ -350,7 +352,9 @@ class IncrementalIngest:
         )
 
         def touched(keys: DataFrame) -> DataFrame:
-            return touched_paths.join(keys, "source_file").unionByName(flipped.join(keys, "location_id"))
+            return touched_paths.join(keys, "source_file").unionByName(
+                archive.by_path_station(keys, lambda k: flipped.join(k, "location_id"))
+            )
 
         touched_keys = materialize(touched(keys_before).unionByName(touched(keys_after)), "inc-touched-keys")
         touched_names = Lookup(

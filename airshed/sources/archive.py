@@ -47,6 +47,14 @@ def path_parts(path: F.Column) -> dict[str, F.Column]:
     }
 
 
+def by_path_station(rows: DataFrame, choose) -> DataFrame:
+    """``choose(rows)``, where ``location_id`` is the station of each row's file.
+    A row may name another station itself, and has its own name again afterwards."""
+    station = path_parts(F.col("source_file"))["path_location_id"]
+    chosen = choose(rows.withColumns({"_own_id": F.col("location_id"), "location_id": station}))
+    return chosen.withColumn("location_id", F.col("_own_id")).drop("_own_id")
+
+
 def is_data_file(path: F.Column) -> F.Column:
     return path.endswith(".csv.gz")
 
@@ -172,29 +180,26 @@ def stage_readings(scanned: DataFrame, status: DataFrame, stage_path: str) -> Da
     """Compact each successful station's PM2.5 rows into one staged folder and
     read every staged row back.
 
-    Rows are range-partitioned on (station, time text) and sorted within each
-    task, so every file of a station's folder holds a contiguous, ordered run
-    of its rows, and a station with a large share of the rows is spread over
-    several tasks instead of one. Rerunning replaces the folders; reading
-    never deletes them.
+    A row belongs to the station of its file. Rows are range-partitioned on
+    (station, time text) and sorted within each task, so every file of a station's
+    folder holds a contiguous, ordered run of its rows, and a station with a large
+    share of the rows is spread over several tasks instead of one. Rerunning
+    replaces the folders; reading never deletes them.
     """
     ok = status.where(F.col("status") == "ok").select("location_id")
-    rows = scanned.where(F.col("parameter") == config.PM25_PARAMETER).join(
-        F.broadcast(ok), "location_id", "left_semi"
+    rows = by_path_station(
+        scanned.where(F.col("parameter") == config.PM25_PARAMETER),
+        lambda r: join_small(r, ok, "location_id", "left_semi", name="staged-stations").withColumn("station", F.col("location_id")),
     )
     (
-        rows.repartitionByRange("location_id", "datetime")
-        .sortWithinPartitions("location_id", "datetime")
+        rows.repartitionByRange("station", "datetime")
+        .sortWithinPartitions("station", "datetime")
         .write.mode("overwrite")
-        .partitionBy("location_id")
+        .partitionBy("station")
         .parquet(stage_path)
     )
-    spark = scanned.sparkSession
-    staged_schema = T.StructType(
-        [f for f in rows.schema.fields if f.name != "location_id"]
-        + [T.StructField("location_id", T.LongType())]
-    )
-    return spark.read.schema(staged_schema).parquet(stage_path).select(*READING_COLUMNS)
+    staged_schema = T.StructType([f for f in rows.schema.fields if f.name != "station"] + [T.StructField("station", T.LongType())])
+    return scanned.sparkSession.read.schema(staged_schema).parquet(stage_path).select(*READING_COLUMNS)
 
 
 # What archive_scan returns with its defaults, in DuckDB SQL over views
