@@ -1,9 +1,9 @@
 """Jaccard join of documents on word shingles, with a MinHash LSH forest.
 
 Every distinct set of shingles gets a MinHash signature, cut into trees. Documents
-that share a prefix of a tree's part of the signature meet, and their exact
-similarity decides. The search begins with long prefixes and shortens them until
-the links found so far imply that the target recall is reached.
+that share a tree's part of the signature meet, and their exact similarity decides.
+The parts are so short that even a pair at the least similarity meets with the
+target recall; more similar pairs meet more often.
 
 Exact copies are collapsed first. Large groups are split into blocks, and each
 pair of blocks is compared by a task of its own that passes on sums per document,
@@ -12,6 +12,8 @@ never pairs.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +26,21 @@ from airshed.session import shared_dir, ship_package
 
 WIDTH = 5  # words in a shingle
 TREES = 16
-DEPTH = 8  # hashes in a tree's part of the signature
-PREFIXES = (8, 6, 5, 4, 3, 2, 1)
+DEPTH = 8  # most hashes in a tree's part of the signature
 
 #: Documents and shingles in one block of a group.
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 500_000
 
-#: Columns of the histogram of similarities that tasks pass on.
-BINS = 50
 
-_MULTIPLY = (mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
+def forest(least: float, recall: float) -> tuple[int, int]:
+    """How many trees, and hashes in each one's part, let a pair of similarity
+    ``least`` meet with probability ``recall``: the longest parts for which TREES
+    are enough, or else single hashes and more trees."""
+    for depth in range(DEPTH, 0, -1):
+        if 1 - (1 - least**depth) ** TREES >= recall:
+            return TREES, depth
+    return math.ceil(math.log(1 - recall) / math.log(1 - least)), 1
 
 
 def shingle_sets(texts: pa.Array):
@@ -55,29 +61,33 @@ def unpack(packed: bytes) -> np.ndarray:
     return parts.view("<u8").ravel()
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The least of the shingles' hashes, for each of TREES * DEPTH hash functions."""
-    low = np.full(TREES * DEPTH, np.iinfo(np.uint32).max, np.uint32)
+def signature(shingles: np.ndarray, n: int) -> np.ndarray:
+    """The least of the shingles' hashes, for each of ``n`` hash functions."""
+    multiply = (mix(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
+    low = np.full(n, np.iinfo(np.uint32).max, np.uint32)
     short = shingles.astype(np.uint32)
     for start in range(0, len(short), 4096):
-        x = short[start : start + 4096, None] * _MULTIPLY
+        x = short[start : start + 4096, None] * multiply
         low = np.minimum(low, (x ^ x >> np.uint32(15)).min(axis=0))
     return low
 
 
-def _sketch(batches):
-    for whole in batches:
-        for batch in blocks(whole, "text"):
-            sets = list(shingle_sets(batch.column("text")))
-            digest = [np.append(s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s), initial=0)).tobytes() for s in sets]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch.column("doc_id"),
-                    "digest": pa.array(digest, pa.binary()),
-                    "size": pa.array([len(s) for s in sets], pa.int64()),
-                    "signature": pa.array([signature(s).tobytes() for s in sets], pa.binary()),
-                }
-            )
+def _sketch(hashes: int):
+    def sketch(batches):
+        for whole in batches:
+            for batch in blocks(whole, "text"):
+                sets = list(shingle_sets(batch.column("text")))
+                digest = [np.append(s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s), initial=0)).tobytes() for s in sets]
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch.column("doc_id"),
+                        "digest": pa.array(digest, pa.binary()),
+                        "size": pa.array([len(s) for s in sets], pa.int64()),
+                        "signature": pa.array([signature(s, hashes).tobytes() for s in sets], pa.binary()),
+                    }
+                )
+
+    return sketch
 
 
 def _sets(batches):
@@ -105,12 +115,12 @@ def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.
     return result
 
 
-def _compare(depth: int, before: int, least: float):
-    """Links within a block, or between two, of one group of prefix ``depth``."""
+def _compare(trees: int, least: float):
+    """Links within a block, or between two, of one group."""
 
     def compare(table: pa.Table) -> pa.Table:
         sets = [unpack(x) for x in table.column("shingles").to_pylist()]
-        marks = np.stack([np.frombuffer(x, np.uint32) for x in table.column("signature").to_pylist()]).reshape(-1, TREES, DEPTH)
+        marks = np.stack([np.frombuffer(x, np.uint32) for x in table.column("signature").to_pylist()]).reshape(len(sets), trees, -1)
         part, tree = table.column("part").to_numpy(), table.column("tree")[0].as_py()
         one_block = table.column("first")[0].as_py() == table.column("second")[0].as_py()
         left = np.arange(len(sets)) if one_block else np.flatnonzero(part == table.column("first")[0].as_py())
@@ -119,33 +129,20 @@ def _compare(depth: int, before: int, least: float):
         size = np.array([len(s) for s in sets])
         similar = both / (size[left][:, None] + size[right] - both)
         i, j = np.nonzero(similar >= least - 1e-7)
-        similar, i, j = similar[i, j], left[i], right[j]
+        i, j = left[i], right[j]
         new = i < j if one_block else np.ones(len(i), bool)
-        # A pair belongs to the first tree in which it meets, and to the longest prefix.
-        for t in range(TREES):
-            if t < tree:
-                new &= ~(marks[i, t, :depth] == marks[j, t, :depth]).all(axis=1)
-            if before:
-                new &= ~(marks[i, t, :before] == marks[j, t, :before]).all(axis=1)
-        found = summarise(i[new], j[new], table.column("id").to_numpy(), table.column("copies").to_numpy())
-        bins = np.bincount(np.minimum((similar[new] * BINS).astype(int), BINS - 1), minlength=BINS)
-        kept = [bins.tolist() if k == 0 else None for k in range(found.num_rows)]
-        return pa.Table.from_batches([found]).append_column("similar", pa.array(kept, pa.list_(pa.int64())))
+        # A pair belongs to the first tree in which it meets.
+        for t in range(tree):
+            new &= ~(marks[i, t] == marks[j, t]).all(axis=1)
+        return pa.Table.from_batches([summarise(i[new], j[new], table.column("id").to_numpy(), table.column("copies").to_numpy())])
 
     return compare
 
 
-def estimated_recall(found: np.ndarray, depth: int) -> float:
-    """The share of all links found, if ``found`` counts them by similarity and a
-    pair of similarity s meets with probability 1 - (1 - s**depth)**TREES."""
-    middle = (np.arange(BINS) + 0.5) / BINS
-    total = (found / (1 - (1 - middle**depth) ** TREES)).sum()
-    return float(found.sum() / total) if total else 1.0
-
-
 def jaccard_join(docs: DataFrame, least: float = 0.8, recall: float = 0.999) -> DataFrame:
     """Links between documents whose shingle sets have a similarity of ``least`` or more.
 
+    Each link is found with a probability of at least ``recall`` (below 1).
     ``docs`` has doc_id and text. Returns one row per row of it: doc_id, n_links
     (other rows linked directly, copies included) and class_id (the smallest
     doc_id reachable by links, the row's own without any). Words are runs of
@@ -157,29 +154,23 @@ def jaccard_join(docs: DataFrame, least: float = 0.8, recall: float = 0.999) ->
     ship_package(spark)
     shared_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = docs.mapInArrow(_sketch, "doc_id long, digest binary, size long, signature binary")
+    trees, depth = forest(least, recall)
+    sketches = docs.mapInArrow(_sketch(trees * depth), "doc_id long, digest binary, size long, signature binary")
     some = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     sketches = sketches.withColumn("digest", F.when(some, F.col("digest"))).checkpoint()
     classes = sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("signature").alias("signature")).checkpoint()
 
-    links, found, before = None, np.zeros(BINS), 0
-    for depth in PREFIXES:
-        prefix = F.expr(f"xxhash64(substring(signature, tree * {4 * DEPTH} + 1, {4 * depth}))")
-        met = classes.select("id", "size", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature").select("id", "size", "tree", prefix.alias("prefix"))
-        groups = met.groupBy("tree", "prefix").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), F.expr("bit_xor(xxhash64(id))").alias("who")).where("n > 1")
-        # Trees in which the very same documents meet need only one comparison.
-        groups = groups.groupBy("n", "shingles", "who").agg(F.min(F.struct("tree", "prefix")).alias("g")).select("g.*", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-        members = met.join(groups, ["tree", "prefix"]).select("id", "tree", "prefix", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("part"))
-        members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks").checkpoint()
-        sets = join_small(docs, members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
-        rows = members.join(classes.select("id", "copies", "signature"), "id").join(sets.dropDuplicates(["id"]), "id")
-        rows = rows.withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other"))
-        new = rows.groupBy("tree", "prefix", "first", "second").applyInArrow(_compare(depth, before, least), f"{LINKS}, similar array<long>").checkpoint()
-        for place, n in new.select(F.posexplode("similar").alias("bin", "n")).groupBy("bin").agg(F.sum("n")).collect():
-            found[place] += n
-        links, before = new.drop("similar") if links is None else links.union(new.drop("similar")), depth
-        if estimated_recall(found, depth) >= recall:
-            break
+    prefix = F.expr(f"xxhash64(substring(signature, tree * {4 * depth} + 1, {4 * depth}))")
+    met = classes.select("id", "size", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "signature").select("id", "size", "tree", prefix.alias("prefix"))
+    groups = met.groupBy("tree", "prefix").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), F.expr("bit_xor(xxhash64(id))").alias("who")).where("n > 1")
+    # Trees in which the very same documents meet need only one comparison.
+    groups = groups.groupBy("n", "shingles", "who").agg(F.min(F.struct("tree", "prefix")).alias("g")).select("g.*", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    members = met.join(groups, ["tree", "prefix"]).select("id", "tree", "prefix", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("part"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks").checkpoint()
+    sets = join_small(docs, members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
+    rows = members.join(classes.select("id", "copies", "signature"), "id").join(sets.dropDuplicates(["id"]), "id")
+    rows = rows.withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other"))
+    links = rows.groupBy("tree", "prefix", "first", "second").applyInArrow(_compare(trees, least), LINKS)
 
     groups = grouped(classes.select("digest", "id", "copies"), links)
     return sketches.join(groups, "digest", "left").select(

@@ -41,6 +41,14 @@ def test_jaccard_classes(docs):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 4, 5, 6, 7, None]
 
 
+def test_many_close_copies_do_not_hide_links_near_the_threshold(spark):
+    close = [(i, " ".join("other" if k == i else f"close{k}" for k in range(400))) for i in range(400)]
+    # Both texts of a pair share 89 of 111 shingles, a similarity of 0.802.
+    pairs = [(1000 + 2 * i + j, " ".join(f"pair{i}x{k}y{j * (k >= 93)}" for k in range(104))) for i in range(400) for j in range(2)]
+    found = jaccard.jaccard_join(spark.createDataFrame(close + pairs, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id >= 1000, r.n_links) for r in found) == {(False, 399): 400, (True, 1): 800}
+
+
 def test_shared_shingles_are_counted():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 300, 200).astype(np.uint64)) for _ in range(9)]
