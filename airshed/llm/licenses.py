@@ -27,11 +27,12 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases whose places are counted, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Licence families: label, a keyword every mention contains, a pattern of the
+#: Licence families: label, a keyword every name contains, a pattern of the
 #: name in running text, and the identifier used in file headers. Keywords and
 #: patterns are in lower case.
 FAMILIES = [
-    ("mit", "mit", r"mit|expat", r"mit(?:-0)?"),
+    ("mit", "mit", r"mit", r"mit(?:-0)?"),
+    ("mit", "expat", r"expat", r"expat"),
     ("apache", "apache", r"apache(?: software)?", r"apache-[12]\.[01]"),
     ("gpl", "gpl", r"(?:gnu )?gpl", r"gpl-[123]\.0(?:-only|-or-later|\+)?"),
     ("gpl", "general public", r"(?:gnu )?general public", r"gnu-gpl"),
@@ -75,10 +76,14 @@ FAMILIES = [
     ("ms-pl", "microsoft public", r"microsoft public", r"ms-[pr]l"),
 ]
 
+#: Before an identifier in file headers. It is the keyword of identifiers, as
+#: many of them do not contain their family's.
+HEADER = "spdx-license-identifier:"
+
 #: How a family is named: priority, pattern with the family's name as {n} and
 #: its identifier as {i}. Higher priorities are more certain.
 FORMS = [
-    (90, r"spdx-license-identifier:\s*{i}"),
+    (90, HEADER + r"\s*{i}"),
     (80, r"(?:re)?(?:licen[sc]ed|released|distributed|available)(?: for use)? under (?:the )?(?:terms of )?(?:the )?{n}(?:[ -]licen[sc]e)?(?:,? v(?:ersion)?\.?)?(?: ?\d(?:\.\d)*)?"),
     (75, r"(?:subject to|under|governed by) the terms (?:and conditions )?of the {n}(?:[ -]licen[sc]e)?"),
     (70, r"{n} licen[sc]e,? v(?:ersion)?\.? ?\d(?:\.\d)*"),
@@ -104,7 +109,7 @@ NOTICES = [
 def rules() -> list[dict]:
     """Every signature rule, most certain first: 6 forms for each family, and the notices."""
     made = [
-        {"label": label, "priority": priority, "keyword": keyword, "pattern": rf"(?<![a-z0-9])(?:{form.format(n=f'(?:{name})', i=f'(?:{ident})')})(?![a-z0-9])"}
+        {"label": label, "priority": priority, "keyword": HEADER if form.startswith(HEADER) else keyword, "pattern": rf"(?<![a-z0-9])(?:{form.format(n=f'(?:{name})', i=f'(?:{ident})')})(?![a-z0-9])"}
         for priority, form in FORMS
         for label, keyword, name, ident in FAMILIES
     ]

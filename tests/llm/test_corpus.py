@@ -76,6 +76,22 @@ def test_license_places(docs):
     assert (found[4].n_words, found[4].n_base, found[4].first_word, found[4].labels) == (0, 0, None, "")
 
 
+def test_identifiers_need_no_other_mention(spark):
+    identifiers = {
+        "mit": "MIT MIT-0 Expat", "apache": "Apache-2.0", "gpl": "GPL-3.0-only GNU-GPL", "lgpl": "LGPL-2.1 GNU-LGPL", "agpl": "AGPL-3.0 GNU-AGPL",
+        "gfdl": "GFDL-1.3", "bsd": "BSD-3-Clause", "isc": "ISC", "mpl": "MPL-2.0 Mozilla-Public", "epl": "EPL-2.0", "eupl": "EUPL-1.2", "cddl": "CDDL-1.0",
+        "cc0": "CC0-1.0", "cc-by-nc": "CC-BY-NC-4.0", "cc-by-sa": "CC-BY-SA-4.0", "cc-by-nd": "CC-BY-ND-4.0", "cc-by": "CC-BY-4.0", "cc": "Creative-Commons",
+        "unlicense": "Unlicense", "wtfpl": "WTFPL", "zlib": "Zlib", "boost": "BSL-1.0 Boost-Software", "artistic": "Artistic-2.0", "python": "Python-2.0 PSF-2.0 Python-Software",
+        "ofl": "OFL-1.1 Open-Font", "odbl": "ODbL-1.0 Open-Database", "postgresql": "PostgreSQL", "openssl": "OpenSSL", "php": "PHP-3.01", "ruby": "Ruby", "vim": "Vim", "ms-pl": "MS-PL MS-RL",
+    }
+    assert set(identifiers) == {label for label, *_ in licenses.FAMILIES}
+    samples = [(label, f"SPDX-License-Identifier: {i}") for label, names in identifiers.items() for i in names.split()]
+    samples.append(("mit", "Released under the Expat license"))
+    rows = spark.createDataFrame([(n, text) for n, (_, text) in enumerate(samples)], "doc_id long, text string")
+    found = {r.doc_id: (r.labels, r.score >= 0.8) for r in licenses.scan_licenses(rows).collect()}
+    assert found == {n: (label, True) for n, (label, _) in enumerate(samples)}
+
+
 def test_bpe_is_the_tokenizers(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = bpe.read_ranks(path)
