@@ -4,7 +4,8 @@ The model is learned from trusted texts: byte n-grams of order ``ORDER`` with
 interpolated modified Kneser-Ney smoothing. Its counts are tables, and the
 probability of every n-gram of the corpus comes from joins with them. Documents
 are scored against one shard of these probabilities after another, and kept if
-their perplexity is within what trusted texts of their language show.
+their perplexity is within what trusted texts of their language show. The
+perplexity of short texts varies more, so they are allowed more.
 
 An n-gram is held as a number: its bytes, the last one lowest.
 """
@@ -25,6 +26,9 @@ ORDER = 5
 #: N-grams whose probabilities a task holds at a time (12 bytes each).
 SHARD_GRAMS = 4_000_000
 
+#: Texts are judged as if so many bytes of typical text followed them.
+TYPICAL_BYTES = 200
+
 #: Bytes of text whose n-grams are counted together.
 COUNTED_BYTES = 8 << 20
 
@@ -86,8 +90,8 @@ def probabilities(grams: DataFrame) -> DataFrame:
 
 
 def perplexities(docs: DataFrame, probability: DataFrame) -> DataFrame:
-    """Adds perplexity to ``docs`` (doc_id, lang, text, trusted), without the text.
-    It is null for texts without bytes."""
+    """Adds bytes and perplexity to ``docs`` (doc_id, lang, text, trusted), without
+    the text. Perplexity is null for texts without bytes."""
     sc = docs.sparkSession.sparkContext
     shards = max(1, -(-probability.count() // SHARD_GRAMS))
     scored = []
@@ -114,17 +118,18 @@ def perplexities(docs: DataFrame, probability: DataFrame) -> DataFrame:
         both = both.unionAll(more)
     sums = both.groupBy("row", "doc_id", "lang", "trusted").agg(F.sum("log").alias("log"), F.sum("bytes").alias("bytes"), (F.count("*") / shards).cast("int").alias("copies"))
     value = F.when(F.col("bytes") > 0, F.exp(-F.col("log") * shards / F.col("bytes")))
-    return sums.withColumn("perplexity", value).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "lang", "trusted", "perplexity")
+    return sums.withColumn("perplexity", value).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "lang", "trusted", "bytes", "perplexity")
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFrame:
     """Whether each document reads like trusted text.
 
     ``docs`` has doc_id, text and lang; ``trusted`` has the doc_id of trusted
     documents. Returns one row per row of ``docs``: doc_id, lang, perplexity,
-    threshold (the ``quantile`` of the perplexities of trusted texts in the
-    language that the model has not seen, or of all of them if it has none) and kept. A null or empty text has a null
-    perplexity and is not kept. Documents of a null language form one of their own.
+    threshold (the perplexity that a share ``quantile`` of trusted texts in the
+    language that the model has not seen, or of all of them if it has none, would
+    keep to at this length) and kept. A null or empty text has a null perplexity
+    and is not kept. Documents of a null language form one of their own.
     Without trusted texts nothing is kept. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
@@ -137,11 +142,14 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995)
     grams = counts.groupBy("gram").agg(F.sum("trusted").alias("trusted")).checkpoint()
     scores = perplexities(docs, probabilities(grams)).checkpoint()
     known = scores.where("trusted and perplexity is not null")
-    limit = F.percentile_approx("perplexity", quantile, 10_000)
-    by_language = known.groupBy(F.col("lang").alias("of")).agg(limit.alias("own"))
-    overall = known.agg(limit).first()[0]
-    rows = scores.join(by_language, F.col("lang").eqNullSafe(F.col("of")), "left")
-    rows = rows.withColumn("threshold", F.coalesce("own", F.lit(overall).cast("double")))
+    same, share = F.col("lang").eqNullSafe(F.col("of")), F.col("bytes") / (F.col("bytes") + TYPICAL_BYTES)
+    typical = F.percentile_approx("perplexity", 0.5, 10_000).alias("typical")
+    limit = F.percentile_approx(F.log(F.col("perplexity") / F.col("typical")) * share, quantile, 10_000).alias("limit")
+    known = known.join(known.groupBy(F.col("lang").alias("of")).agg(typical), same)
+    overall = known.agg(typical, limit).first()
+    rows = scores.join(known.groupBy("of", "typical").agg(limit), same, "left")
+    typical, limit = (F.coalesce(c, F.lit(overall[c]).cast("double")) for c in ("typical", "limit"))
+    rows = rows.withColumn("threshold", F.when(F.col("bytes") > 0, typical * F.exp(limit / share)))
     return rows.select("doc_id", "lang", "perplexity", "threshold", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)).alias("kept"))
 
 

@@ -127,6 +127,18 @@ def test_quality_of_odd_texts(spark, docs):
     assert not any(r.kept for r in quality.judge_quality(docs, spark.createDataFrame([], "doc_id long")).collect())
 
 
+def test_short_trusted_texts_do_not_set_the_limit_for_long_ones(spark):
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("abcdefghijklmnop"), 6)) for _ in range(50)]
+    good = [" ".join(rng.choice(words, 80)) for _ in range(300)]
+    short = [chr(0x4E00 + i) for i in range(30)]
+    # Every fourth word of the poor texts is made of random letters.
+    poor = [" ".join("".join(rng.choice(list("qrstuvwxyz"), 6)) if k % 4 == 0 else w for k, w in enumerate(rng.choice(words, 80))) for _ in range(50)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(good + short + poor)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.judge_quality(docs, docs.where("doc_id < 330")).where("kept").collect()}
+    assert len(kept & set(range(300))) >= 290 and not kept & set(range(330, 380))
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=6).tolist(), i % 2) for i in range(120)]
