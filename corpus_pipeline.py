@@ -28,7 +28,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return identify_languages(docs, train_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    # Without any known language to learn from, texts with letters stay.
+    known = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    return identify_languages(docs, train_languages(docs)).where(known).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

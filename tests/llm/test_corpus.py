@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from airshed.llm import bpe, jaccard, languages, licenses, mixing, quality, topk, toxicity, vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, copies int"
@@ -111,6 +112,11 @@ def test_languages_of_odd_texts(docs):
     assert {r.lang_pred for r in languages.identify_languages(docs, languages.train_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_texts_stay_if_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.drop_unknown_languages(spark, docs, "").collect()] == [1]
+
+
 def test_toxicity_learns_marked_words():
     rng = np.random.default_rng(2)
     clean = [" ".join(f"w{i}" for i in rng.integers(0, 500, 40)) for _ in range(400)]
