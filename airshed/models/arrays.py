@@ -10,6 +10,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def list_matrix(arr: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,3 +62,18 @@ def matrix_list(mat: np.ndarray, valid: np.ndarray) -> pa.Array:
     offsets = pa.array(np.arange(0, (n + 1) * k, k, dtype=np.int32))
     values = pa.array(mat.reshape(-1), type=pa.float64())
     return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~valid))
+
+
+def sum_vectors(partials: DataFrame, keys: list[str], column: str, fan_in: int = 64) -> DataFrame:
+    """Element-wise sums of the list<double> ``column`` for each combination of
+    ``keys``, added in two levels: first those of each run of ``fan_in`` partitions,
+    then their sums. So no task holds one vector per input partition."""
+    schema = T.StructType([partials.schema[k] for k in keys]).add(column, T.ArrayType(T.DoubleType()))
+
+    def add(table: pa.Table) -> pa.Table:
+        vectors = table.column(column).combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        total = pa.array([vectors.sum(axis=0)], pa.list_(pa.float64()))
+        return table.select(keys).slice(0, 1).append_column(column, total)
+
+    dealt = partials.withColumn("bucket", F.floor(F.spark_partition_id() / fan_in))
+    return dealt.groupBy(*keys, "bucket").applyInArrow(add, schema).groupBy(*keys).applyInArrow(add, schema)

@@ -3,22 +3,21 @@ to the next 24 scaled PM2.5 values.
 
 Fitting is one distributed pass. Each task turns its windows into partial
 sums Z'Z and Z'Y (Z = [1, x], 577 columns) inside a ``mapInArrow``; the
-partials are summed per matrix row across tasks with a grouped aggregation,
-and only the summed 577 x 601 statistics reach the driver, which solves the
-small regularised system. Windows never leave their partitions.
+partials are summed per matrix row across tasks in two levels, and only the
+summed 577 x 601 statistics reach the driver, which solves the small
+regularised system. Windows never leave their partitions.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed import config
-from airshed.models.arrays import list_matrix, matrix_list
+from airshed.models.arrays import list_matrix, matrix_list, sum_vectors
 
 N_TERMS = config.HISTORY * len(config.CHANNELS)
 WEIGHTS_SCHEMA = "horizon int, term int, weight double"
@@ -70,11 +69,6 @@ def _partial_sums(group_col: str | None, width: int, horizon: int):
     return run
 
 
-def _sum_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum(np.stack(pdf["vals"].to_numpy()), axis=0)
-    return pd.DataFrame({"grp": [pdf["grp"].iloc[0]], "row": [pdf["row"].iloc[0]], "vals": [total]})
-
-
 def gram_statistics(
     windows: DataFrame, group_col: str | None = None, width: int = N_TERMS, horizon: int = config.HORIZON
 ) -> dict[int, tuple[np.ndarray, np.ndarray, int, int]]:
@@ -82,9 +76,8 @@ def gram_statistics(
     cols = ["x", "y"] + ([group_col] if group_col else [])
     schema = "grp long, row int, vals array<double>"
     partials = windows.select(*cols).mapInArrow(_partial_sums(group_col, width, horizon), schema)
-    summed = partials.groupBy("grp", "row").applyInPandas(_sum_rows, schema)
     out: dict = {}
-    for r in summed.collect():
+    for r in sum_vectors(partials, ["grp", "row"], "vals").collect():
         out.setdefault(r["grp"], {})[r["row"]] = np.asarray(r["vals"], dtype=float)
     result = {}
     for g, rows in out.items():

@@ -1,9 +1,9 @@
 """Joins of big tables to small lookup tables.
 
 A lookup side (per-name centroids, per-coordinate names, grid matches,
-scaler rows) is written once as a table, so its size is known before the
-join is planned: below the bound it is broadcast and the big side is never
-shuffled; above it the join falls back to a shuffle join, where adaptive
+scaler rows) is written once as a table, so its rows and bytes are known before
+the join is planned: within both bounds it is broadcast and the big side is never
+shuffled; beyond either the join falls back to a shuffle join, where adaptive
 execution splits skewed keys.
 """
 
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from airshed.session import run_id, shared_dir
 
-# Broadcast a lookup side only up to this many rows.
+# Broadcast a lookup side only up to this many rows and this many bytes in its files.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def materialize(df: DataFrame, name: str = "lookup") -> DataFrame:
@@ -26,10 +27,20 @@ def materialize(df: DataFrame, name: str = "lookup") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def sized(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, name: str = "lookup") -> tuple[DataFrame, bool]:
+def measure(table: DataFrame) -> tuple[int, int]:
+    """Rows of a table read from files, and the bytes of the files that hold them."""
+    files = table.groupBy("_metadata.file_path").agg(F.count("*").alias("n"), F.first("_metadata.file_size").alias("size"))
+    n, size = files.agg(F.sum("n"), F.sum("size")).first()
+    return n or 0, size or 0
+
+
+def sized(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, name: str = "lookup", max_bytes: int = BROADCAST_MAX_BYTES
+) -> tuple[DataFrame, bool]:
     """Materialize ``df`` and tell whether it is small enough to broadcast."""
     table = materialize(df, name)
-    return table, table.count() <= max_rows
+    rows, size = measure(table)
+    return table, rows <= max_rows and size <= max_bytes
 
 
 def join_small(
@@ -39,22 +50,25 @@ def join_small(
     how: str = "left",
     max_rows: int = BROADCAST_MAX_ROWS,
     name: str = "lookup",
+    max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
-    """Join ``big`` to a lookup table, broadcasting it when its row count
-    is within ``max_rows``."""
-    table, fits = sized(small, max_rows, name)
+    """Join ``big`` to a lookup table, broadcasting it when its rows and bytes
+    are within the bounds."""
+    table, fits = sized(small, max_rows, name, max_bytes)
     return big.join(F.broadcast(table) if fits else table, on, how)
 
 
 class Lookup:
-    """A lookup table written once and counted once, for several joins.
+    """A lookup table written once and measured once, for several joins.
 
-    Each join broadcasts it when its row count is within ``max_rows``, and
-    otherwise shuffles both sides.
+    Each join broadcasts it when it is within the bounds, and otherwise shuffles
+    both sides.
     """
 
-    def __init__(self, df: DataFrame, name: str = "lookup", max_rows: int = BROADCAST_MAX_ROWS):
-        self.table, self.fits = sized(df, max_rows, name)
+    def __init__(
+        self, df: DataFrame, name: str = "lookup", max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+    ):
+        self.table, self.fits = sized(df, max_rows, name, max_bytes)
 
     def side(self, *cols: str) -> DataFrame:
         t = self.table.select(*cols) if cols else self.table

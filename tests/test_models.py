@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from airshed.models import evaluate, linear
+from airshed.models.arrays import sum_vectors
 
 
 def _windows(spark, n=300, steps=2, chans=2, horizon=2, seed=3, nulls=()):
@@ -35,6 +36,13 @@ def test_ridge_matches_numpy_solution(spark):
     assert {r["term"] for r in weights.collect()} == {-1, 0, 1, 2, 3}
 
 
+def test_vectors_are_summed_over_several_levels(spark):
+    rows = spark.range(0, 400, 1, 40).select((F.col("id") % 3).alias("k"), F.array(F.col("id") * 1.0, F.lit(1.0)).alias("v"))
+    got = {r["k"]: list(r["v"]) for r in sum_vectors(rows, ["k"], "v", fan_in=7).collect()}
+    assert got == {k: [float(sum(range(k, 400, 3))), float(len(range(k, 400, 3)))] for k in range(3)}
+    assert sum_vectors(rows.where("id < 0"), ["k"], "v").count() == 0
+
+
 def test_predict_in_one_pass_and_null_windows(spark):
     df, x, _ = _windows(spark, n=20, nulls={3})
     coef = np.arange(10, dtype=float).reshape(5, 2) / 10
