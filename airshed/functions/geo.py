@@ -27,19 +27,29 @@ def coord_key(c: Column, digits: int = config.COORD_DIGITS) -> Column:
 
 
 def distance_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Distance on the WGS-84 ellipsoid in statute miles, for short distances.
+    """Shortest distance on the WGS-84 ellipsoid in statute miles.
 
-    Uses the meridional and prime-vertical radii of curvature at the mean
-    latitude. Against the exact geodesic the relative error is about 2e-8 at
-    3 miles and 1e-5 at 70 miles, far below what the distance rules need.
+    The angle between the points on the auxiliary sphere, corrected to the second
+    order of the flattening (Thomas 1970), without iteration. The relative error is
+    below 1e-6, whatever the distance and across the 180th meridian. Only between
+    points within a degree of opposite each other it reaches half a percent.
     """
-    phi = F.radians((lat1 + lat2) / 2)
-    dphi = F.radians(lat2 - lat1)
-    dlam = F.radians(lon2 - lon1)
-    s = F.lit(1.0) - F.lit(WGS84_E2) * F.pow(F.sin(phi), 2)
-    m = F.lit(WGS84_A * (1 - WGS84_E2)) / F.pow(s, 1.5)
-    n = F.lit(WGS84_A) / F.sqrt(s)
-    return F.hypot(m * dphi, n * F.cos(phi) * dlam) / F.lit(METERS_PER_MILE)
+    reduced1, reduced2 = (F.atan(F.lit(1 - WGS84_F) * F.tan(F.radians(lat))) for lat in (lat1, lat2))
+    mean, half = (reduced1 + reduced2) / 2, (reduced2 - reduced1) / 2
+    square = lambda c: c * c
+    # The squared sine of half the angle, which keeps all digits of short distances.
+    apart = square(F.sin(half)) + (square(F.cos(mean)) - square(F.sin(half))) * square(F.sin(F.radians(lon2 - lon1) / 2))
+    near = F.nullif(F.when(apart > 1 - 1e-5, 1 - 1e-5).otherwise(apart), F.lit(0.0))
+    cosine, sine = F.lit(1.0) - near * 2, F.sqrt(near * (F.lit(1.0) - near)) * 2
+    ratio = F.asin(F.sqrt(near)) * 2 / sine
+    along = square(F.sin(mean) * F.cos(half)) * 2 / (F.lit(1.0) - near)
+    across = square(F.sin(half) * F.cos(mean)) * 2 / near
+    x, y = along + across, along - across
+    d = square(ratio) * 4
+    first = (ratio * x - y) * F.lit(WGS84_F / 4)
+    second = x * (d * cosine * 2 + (ratio - (d - 1) * cosine) * x) - y * (d * 2 + cosine * 2 * y) + d * x * y
+    miles = F.lit(WGS84_A / METERS_PER_MILE) * sine * (ratio - first + second * F.lit(WGS84_F**2 / 64))
+    return F.when(apart == 0, 0.0).otherwise(miles)
 
 
 def miles_per_degree_lower_bound(lat_abs_max: float) -> float:

@@ -24,24 +24,23 @@ def weather_points(hourly: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour_cells(lat: F.Column, lon: F.Column, size: float) -> F.Column:
-    cy = F.floor(lat / F.lit(size))
-    cx = F.floor(lon / F.lit(size))
-    return F.explode(
-        F.array(
-            *[
-                F.struct((cy + F.lit(dy)).alias("cy"), (cx + F.lit(dx)).alias("cx"))
-                for dy in (-1, 0, 1)
-                for dx in (-1, 0, 1)
-            ]
-        )
-    )
+def _cell(lat: F.Column, lon: F.Column, around: int) -> F.Column:
+    """The cell of a point, with ``around`` cells along every parallel. The cells on
+    both sides of the 180th meridian are neighbours."""
+    size = F.lit(360 / around)
+    return F.struct(F.floor(lat / size).alias("cy"), F.pmod(F.floor(lon / size), F.lit(around)).alias("cx"))
+
+
+def _neighbour_cells(lat: F.Column, lon: F.Column, around: int) -> F.Column:
+    own = _cell(lat, lon, around)
+    steps = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
+    cells = [F.struct((own.cy + dy).alias("cy"), F.pmod(own.cx + dx, F.lit(around)).alias("cx")) for dy, dx in steps]
+    return F.explode(F.array_distinct(F.array(*cells)))
 
 
 def nearest_grid_point(
     points: DataFrame,
     grid: DataFrame,
-    base_cell_deg: float = 0.05,
     levels: int = 13,
 ) -> DataFrame:
     """Each point's nearest grid point with no distance limit.
@@ -50,8 +49,8 @@ def nearest_grid_point(
     the grid points of its 3x3 block of cells. A match is final when it is
     closer than any grid point outside the block can be; the rest retry with
     cells twice as wide. No pair outside a point's block is ever formed, and
-    the last level's block spans the globe, so no point is dropped while the
-    grid is non-empty. Near-equal distances tie, and ties take the smallest
+    the last of ``levels``' blocks spans the globe, so no point is dropped while
+    the grid is non-empty. Near-equal distances tie, and ties take the smallest
     ``w_lat``, then ``w_lon``.
     """
     pts = materialize(points.select("aq_lat", "aq_lon").distinct(), "points")
@@ -59,23 +58,20 @@ def nearest_grid_point(
     found = []
     pending = pts
     for level in range(levels):
-        size = base_cell_deg * (2**level)
+        around = 2 ** (levels - level)
+        size = 360 / around
         last = level == levels - 1
-        cand = pending.select("aq_lat", "aq_lon", _neighbour_cells(F.col("aq_lat"), F.col("aq_lon"), size).alias("c"))
-        cand = cand.select("aq_lat", "aq_lon", "c.cy", "c.cx")
-        cells = grd.select(
-            "*",
-            F.floor(F.col("w_lat") / F.lit(size)).alias("cy"),
-            F.floor(F.col("w_lon") / F.lit(size)).alias("cx"),
-        )
-        pairs = cand.join(cells, ["cy", "cx"]).withColumn(
+        cand = pending.select("aq_lat", "aq_lon", _neighbour_cells(F.col("aq_lat"), F.col("aq_lon"), around).alias("cell"))
+        cells = grd.withColumn("cell", _cell(F.col("w_lat"), F.col("w_lon"), around))
+        pairs = cand.join(cells, "cell").withColumn(
             "distance_mi", distance_miles(F.col("aq_lat"), F.col("aq_lon"), F.col("w_lat"), F.col("w_lon"))
         )
         w = Window.partitionBy("aq_lat", "aq_lon")
         pairs = pairs.withColumn("_best", F.min("distance_mi").over(w))
-        # Grid points outside the block are at least one cell away in
-        # latitude or longitude; 0.9 leaves room for the ellipsoid.
-        reach = F.lit(0.9 * size) * _per_degree_bound(F.abs(F.col("aq_lat")) + F.lit(2 * size))
+        # Grid points outside the block are at least one cell away in latitude or
+        # longitude; 0.89 leaves room for the ellipsoid and for great circles that
+        # cut short along parallels.
+        reach = F.lit(0.89 * size) * _per_degree_bound(F.abs(F.col("aq_lat")) + F.lit(2 * size))
         ok = F.lit(True) if last else (F.col("_best") * F.lit(1 + TIE_TOLERANCE) <= reach)
         ties = pairs.where(ok & (F.col("distance_mi") <= F.col("_best") * F.lit(1 + TIE_TOLERANCE)))
         pick = Window.partitionBy("aq_lat", "aq_lon").orderBy("w_lat", "w_lon", "w_elevation")

@@ -134,7 +134,14 @@ def _vincenty_miles(lat1, lon1, lat2, lon2):
 
 def test_distance_matches_geodesic(spark):
     pairs = [(37.7, -122.3, 37.72, -122.27), (37.9, -122.5, 37.85, -122.4375), (38.1, -121.9, 37.6, -122.4)]
+    pairs += [(37.0, -122.0, 38.4, -122.3), (40.7, -74.0, 30.3, -85.0), (51.5, 0.1, -12.0, -77.0), (10.0, 179.9, 9.0, -179.8), (-5.0, -170.0, 60.0, 150.0)]
     df = spark.createDataFrame(pairs, "a double, b double, c double, d double")
     got = [r[0] for r in df.select(distance_miles(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
     for (a, b, c, d), g in zip(pairs, got):
-        assert math.isclose(g, _vincenty_miles(a, b, c, d), rel_tol=1e-5)
+        assert math.isclose(g, _vincenty_miles(a, b, c, d), rel_tol=1e-7)
+
+
+def test_distance_of_equal_and_missing_points(spark):
+    df = spark.createDataFrame([(1, 10.0, 20.0), (2, 90.0, 20.0), (3, None, 20.0)], "i int, a double, b double")
+    got = [r[0] for r in df.orderBy("i").select(distance_miles(F.col("a"), F.col("b"), F.col("a"), F.col("b"))).collect()]
+    assert got == [0.0, 0.0, None]

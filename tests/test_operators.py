@@ -147,12 +147,7 @@ def test_horizon_times_cross_month(spark):
     assert got[0]["time"] == dt.datetime(2024, 2, 1, 0) and got[-1]["time"] == dt.datetime(2024, 2, 1, 23)
 
 
-def test_nearest_grid_point_matches_brute_force(spark):
-    rnd = random.Random(7)
-    pts = [(round(37 + rnd.random(), 6), round(-122.5 + rnd.random(), 6)) for _ in range(40)]
-    # a point far from every grid point exercises the widening search
-    pts.append((40.0, -110.0))
-    grid = [(37 + 0.05 * i, -122.5 + 0.0625 * j, float(i + j)) for i in range(0, 20, 3) for j in range(0, 16, 3)]
+def _check_nearest(spark, pts, grid):
     p = spark.createDataFrame(pts, "aq_lat double, aq_lon double")
     g = spark.createDataFrame(grid, "w_lat double, w_lon double, w_elevation double")
     got = {(r["aq_lat"], r["aq_lon"]): (r["w_lat"], r["w_lon"]) for r in spatial.nearest_grid_point(p, g).collect()}
@@ -167,6 +162,22 @@ def test_nearest_grid_point_matches_brute_force(spark):
     assert got == {k: v[1] for k, v in brute.items()}
 
 
+def test_nearest_grid_point_matches_brute_force(spark):
+    rnd = random.Random(7)
+    pts = [(round(37 + rnd.random(), 6), round(-122.5 + rnd.random(), 6)) for _ in range(40)]
+    # a point far from every grid point exercises the widening search
+    pts.append((40.0, -110.0))
+    grid = [(37 + 0.05 * i, -122.5 + 0.0625 * j, float(i + j)) for i in range(0, 20, 3) for j in range(0, 16, 3)]
+    _check_nearest(spark, pts, grid)
+
+
+def test_nearest_grid_point_anywhere_on_the_globe(spark):
+    rnd = random.Random(11)
+    place = lambda: (round(rnd.uniform(-90, 90), 4), round(rnd.uniform(-180, 180), 4))
+    pts = [place() for _ in range(60)] + [(5.0, 179.99), (5.0, -179.99), (89.9, 10.0), (-90.0, 0.0)]
+    _check_nearest(spark, pts, [(*place(), 0.0) for _ in range(25)] + [(5.0, -179.5, 0.0), (89.8, -170.0, 0.0)])
+
+
 def test_export_round_trip(spark):
     rows = [(1, h, dt.datetime(2024, 1, 1, 0) + dt.timedelta(hours=h), 50 + h, "Good" if h < 3 else None) for h in range(1, 25)]
     df = spark.createDataFrame(rows, "request_id long, horizon int, time timestamp_ntz, aqi int, category string")
