@@ -39,7 +39,7 @@ def distance_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Co
     square = lambda c: c * c
     # The squared sine of half the angle, which keeps all digits of short distances.
     apart = square(F.sin(half)) + (square(F.cos(mean)) - square(F.sin(half))) * square(F.sin(F.radians(lon2 - lon1) / 2))
-    near = F.nullif(F.when(apart > 1 - 1e-5, 1 - 1e-5).otherwise(apart), F.lit(0.0))
+    near = F.when(apart > 1 - 1e-5, 1 - 1e-5).when(apart > 0, apart)
     cosine, sine = F.lit(1.0) - near * 2, F.sqrt(near * (F.lit(1.0) - near)) * 2
     ratio = F.asin(F.sqrt(near)) * 2 / sine
     along = square(F.sin(mean) * F.cos(half)) * 2 / (F.lit(1.0) - near)
@@ -49,7 +49,7 @@ def distance_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Co
     first = (ratio * x - y) * F.lit(WGS84_F / 4)
     second = x * (d * cosine * 2 + (ratio - (d - 1) * cosine) * x) - y * (d * 2 + cosine * 2 * y) + d * x * y
     miles = F.lit(WGS84_A / METERS_PER_MILE) * sine * (ratio - first + second * F.lit(WGS84_F**2 / 64))
-    return F.when(apart == 0, 0.0).otherwise(miles)
+    return F.when(apart <= 0, 0.0).otherwise(miles)
 
 
 def miles_per_degree_lower_bound(lat_abs_max: float) -> float:

@@ -118,16 +118,18 @@ def forecast_weather_hourly(responses: DataFrame) -> DataFrame:
     )
 
 
+def parse_pollution(responses: DataFrame) -> DataFrame:
+    """Parseable pollution bodies that hold records, one row per response."""
+    return responses.withColumn("b", F.from_json(F.col("body"), POLLUTION_BODY_SCHEMA)).where(F.col("b.list").isNotNull())
+
+
 def pollution_hourly(responses: DataFrame, tz: str = config.LOCAL_TZ) -> DataFrame:
     """One row per pollution record of each request's latest parseable response.
 
     Records without a time are dropped; a record without components or
     PM2.5 keeps a null value rather than reusing a neighbour's.
     """
-    parsed = responses.withColumn("b", F.from_json(F.col("body"), POLLUTION_BODY_SCHEMA)).where(
-        F.col("b.list").isNotNull()
-    )
-    latest = _latest_per(parsed, "request_id")
+    latest = _latest_per(parse_pollution(responses), "request_id")
     rows = latest.select(
         "request_id", "lat", "lon", F.posexplode("b.list").alias("position", "r")
     ).where(F.col("r.dt").isNotNull())

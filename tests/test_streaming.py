@@ -1,14 +1,18 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from airshed.operators import reports, series
 from airshed.operators.cleaning import clean_pm25_rows, station_hourly
 from airshed.sources import responses
 from airshed.sources.archive import READING_COLUMNS, current_rows
+from airshed.plans.serve import ServeRun
+from airshed.streaming.forecasts import ForecastStream, arrivals
 from airshed.streaming.readings import ReadingsStream
-from airshed.streaming.tables import read_landing
+from airshed.sources.snapshots import Snapshots
+from airshed.streaming.tables import ORIGIN, read_landing
 from airshed.streaming.weather import WeatherStream
 
 SCHEMA = (
@@ -49,6 +53,12 @@ def _land(spark, path, batches):
         spark.createDataFrame(b, SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
+def _landed(spark, path, rows):
+    """Rows read from one landed file, with its name."""
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(str(path))
+    return spark.read.parquet(str(path)).withColumn(ORIGIN, F.col("_metadata.file_path"))
+
+
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -74,7 +84,7 @@ def test_stream_restart_matches_batch_results(spark, tmp_path):
 
 def test_replayed_and_late_batches_change_nothing(spark, tmp_path):
     job = ReadingsStream(spark, str(tmp_path / "store"), n_buckets=4, quality=True)
-    b1, b2, b3 = (spark.createDataFrame(b, SCHEMA) for b in _landings())
+    b1, b2, b3 = (_landed(spark, tmp_path / f"b{i}", b) for i, b in enumerate(_landings()))
     job.handle(b1, 0)
     job.handle(b3, 1)
     job.handle(b3, 2)  # the same landing applied twice
@@ -104,14 +114,39 @@ def test_correction_that_leaves_no_hours_clears_them(spark, tmp_path):
     assert job.hourly_aqi().count() == 0
 
 
-def test_half_written_staging_folder_is_written_again(spark, tmp_path):
-    job = ReadingsStream(spark, str(tmp_path / "store"), n_buckets=4)
-    rows = spark.createDataFrame(_landings()[0], SCHEMA)
-    stage = tmp_path / "store" / "current_staging" / "batch=0"
-    rows.limit(1).write.parquet(str(stage))
-    (stage / "_SUCCESS").unlink()
-    job.handle(rows, 0)
-    assert _same(job.current(), rows)
+def test_equal_rows_of_a_landing_that_arrive_apart_both_stay(spark, tmp_path):
+    job = ReadingsStream(spark, str(tmp_path / "store"), n_buckets=4, quality=True)
+    row = _row(1, 0, 5.0, "f1", _t(2))
+    parts = [_landed(spark, tmp_path / name, [row]) for name in "ab"]
+    for i, part in enumerate([*parts, parts[0]]):  # the first part is delivered again
+        job.handle(part, i)
+    assert job.current().count() == 2
+    assert job.quality().first()["n_repeated"] == 1
+
+
+def test_file_that_lands_again_under_another_station(spark, tmp_path):
+    job = ReadingsStream(spark, str(tmp_path / "store"), n_buckets=8, hourly=True, quality=True)
+    landings = [[_row(1, 0, 5.0, "f", _t(2)), _row(3, 0, 1.0, "g", _t(2))], [_row(2, 0, 6.0, "f", _t(3))], [_row(1, 5, 7.0, "h", _t(4))], [_row(1, 0, 4.0, "f", _t(1))]]
+    for i, rows in enumerate(landings):
+        job.handle(spark.createDataFrame(rows, SCHEMA), i)
+    everything = spark.createDataFrame([row for rows in landings for row in rows], SCHEMA)
+    assert _same(job.current(), current_rows(everything))
+    assert {r["location_id"]: r["value"] for r in job.hourly_aqi().collect()} == {1: 7.0, 2: 6.0, 3: 1.0}
+    assert _same(job.quality(), reports.data_quality_report(everything))
+    assert {r["location_id"]: r["n_superseded"] for r in job.quality().collect()} == {1: 2, 2: 0, 3: 0}
+
+
+def test_a_batch_that_stops_while_writing_changes_nothing(spark, tmp_path, monkeypatch):
+    job = ReadingsStream(spark, str(tmp_path / "store"), n_buckets=4, hourly=True)
+    first, second = (spark.createDataFrame(rows, SCHEMA) for rows in _landings()[:2])
+    job.handle(first, 0)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Snapshots, "commit", lambda *args, **named: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            job.handle(second, 1)
+    assert _same(ReadingsStream(spark, str(tmp_path / "store")).current(), first)
+    job.handle(second, 1)
+    assert _same(job.current(), first.union(second))
 
 
 def _weather_body(lat, lon, times, temps):
@@ -146,18 +181,55 @@ def test_weather_upsert_later_fetch_wins_and_bad_bodies_do_nothing(spark, tmp_pa
     assert job.processed().where(~F.col("applied")).select("response_id").distinct().count() == 2
 
 
-def test_redelivered_requests_are_answered_once(spark, data_dir, tmp_path):
-    from airshed.plans.serve import ServeRun
-    from airshed.streaming.forecasts import ForecastStream
+LANDED = ("forecast_requests", "pollution_responses", "weather_responses")
+
+
+def _forecast_job(spark, root, tmp_path, **tables):
+    """A job whose responses land under ``tmp_path``; the tables given have landed."""
+    spark.read.parquet(f"{root}/gazetteer.parquet").write.parquet(str(tmp_path / "landed/gazetteer.parquet"))
+    for name in LANDED[1:]:
+        rows = tables.get(name, spark.read.parquet(f"{root}/{name}.parquet"))
+        rows.write.parquet(str(tmp_path / f"landed/{name}.parquet"))
+    return ForecastStream(spark, str(tmp_path / "landed"), str(tmp_path / "store"))
+
 
+def test_requests_are_answered_once_and_like_in_a_batch(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
-    requests = spark.read.parquet(f"{root}/forecast_requests.parquet")
-    job = ForecastStream(spark, root, str(tmp_path / "store"), n_buckets=4)
-    job.handle(requests, 0)
+    requests, pollution, weather = (spark.read.parquet(f"{root}/{name}.parquet") for name in LANDED)
+    job = _forecast_job(spark, root, tmp_path)
+    everything = arrivals(requests, pollution, weather)
+    job.handle(everything, 0)
+    job.expire(dt.datetime(2100, 1, 1))
     first = job.forecasts().count()
-    job.handle(requests, 1)  # every request delivered again
-    job.handle(requests, 0)  # batch 0 re-run after a failure
+    job.handle(everything, 1)  # everything delivered again
+    job.handle(everything, 0)  # batch 0 re-run after a failure
+    job.expire(dt.datetime(2100, 1, 1))
     assert job.forecasts().count() == first
-    expected = ServeRun(spark, root, out_dir=str(tmp_path / "batch")).forecast()
-    assert _same(job.forecasts(), expected.select(*job.forecasts().columns))
-    assert job.status().count() == requests.select("request_id").distinct().count()
+    batch = ServeRun(spark, root, out_dir=str(tmp_path / "batch"))
+    assert _same(job.status(), batch.status.select("request_id", "status"))
+    assert _same(job.forecasts(), batch.forecast().select(*job.forecasts().columns))
+
+
+def test_a_request_waits_for_responses_until_its_deadline(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    requests, pollution, weather = (spark.read.parquet(f"{root}/{name}.parquet") for name in LANDED)
+    good = ServeRun(spark, root, out_dir=str(tmp_path / "batch")).status.where("status = 'ok'").orderBy("request_id").limit(2)
+    served, given_up = (r["request_id"] for r in good.collect())
+    asked = requests.where(F.col("request_id").isin(served, given_up))
+    stranger = spark.createDataFrame([(-5, "no such place", dt.datetime(2024, 1, 1))], requests.schema)
+    of = lambda rows: rows.where(F.col("request_id") == served)
+    job = _forecast_job(spark, root, tmp_path, pollution_responses=of(pollution), weather_responses=weather.limit(0))
+    status = lambda: {r["request_id"]: r["status"] for r in job.status().collect()}
+    start = dt.datetime(2024, 6, 1)
+
+    job.handle(arrivals(pollution=of(pollution)), 0, start)  # a response may come first
+    job.handle(arrivals(asked.union(stranger)), 1, start)
+    assert status() == {-5: "not_found"} and job.forecasts().count() == 0
+    of(weather).write.mode("append").parquet(str(tmp_path / "landed/weather_responses.parquet"))
+    job = ForecastStream(spark, job.root, job.base)  # the job starts anew in between
+    job.handle(arrivals(weather=of(weather)), 2, start + dt.timedelta(minutes=5))
+    assert status() == {-5: "not_found", served: "ok"} and job.forecasts().count() == 24
+    job.expire(start + dt.timedelta(minutes=9))
+    assert given_up not in status()
+    job.expire(start + dt.timedelta(minutes=10))
+    assert status() == {-5: "not_found", served: "ok", given_up: "no_pollution"} and job.forecasts().count() == 24
