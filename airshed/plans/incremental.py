@@ -23,7 +23,7 @@ The store holds these tables, one folder per run (``<table>/run=<k>``):
 ``stations``  stations whose rows are staged (in the catalog, no unreadable file)
 ``coords``    per coordinate key: the run whose ``hourly`` folder holds its rows
 ``hourly``    hourly rows of the coordinates a run recomputed
-``commits``   one row per committed run
+``commits``   one row per committed run, with the first run whose rows are still read
 
 Rows are bucketed by a hash of their station name (unnamed rows by their
 own rounded position), so all rows of a name sit in one bucket in every run.
@@ -36,6 +36,9 @@ A run counts once its ``commits`` row is written, which happens last. A run
 stopped before that leaves folders that nothing refers to; the next run
 takes the same number, overwrites them and starts from the last committed
 ledger, so committed files are never processed again.
+
+Compaction is a run too. It writes everything that is live anew, so that later runs
+and readers leave the folders of earlier runs alone.
 """
 
 from __future__ import annotations
@@ -127,6 +130,7 @@ COMMITS_SCHEMA = T.StructType(
         T.StructField("n_removed", T.LongType()),
         T.StructField("n_coords", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("first_run", T.IntegerType()),
     ]
 )
 
@@ -160,6 +164,7 @@ class IncrementalIngest:
         self.store = store.rstrip("/")
         self.n_buckets = n_buckets
         self.first_month, self.last_month = archive.month_range(as_of)
+        self._own: set[tuple[str, int]] = set()  # (table, run) of the folders this object wrote
 
     # Store access ------------------------------------------------------
 
@@ -167,10 +172,15 @@ class IncrementalIngest:
         base = f"{self.store}/{table}"
         return base if run is None else f"{base}/run={run}"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    def _fs(self, path: str):
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _runs(self, table: str) -> list[int]:
+        """The runs that have a folder of ``table``."""
+        fs, path = self._fs(self._path(table))
+        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(int(name[4:]) for name in names if name.startswith("run="))
 
     def _read(self, table: str, schema: T.StructType, run: int) -> DataFrame:
         """One run's folder of a table; empty before the first run."""
@@ -178,15 +188,17 @@ class IncrementalIngest:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self._path(table, run))
 
-    def _read_all(self, table: str, schema: T.StructType) -> DataFrame:
-        """Every run's folder of a table, with the run number as ``run``."""
-        path = self._path(table)
-        if not self._exists(path):
+    def _read_all(self, table: str, schema: T.StructType, first: int | None = None) -> DataFrame:
+        """The folders of a table that are still read, with the run number as ``run``."""
+        first = self.first_run() if first is None else first
+        paths = [self._path(table, run) for run in self._runs(table) if run >= first]
+        if not paths:
             return self.spark.createDataFrame([], _with_run(schema))
-        return self.spark.read.schema(_with_run(schema)).parquet(path)
+        return self.spark.read.schema(_with_run(schema)).option("basePath", self._path(table)).parquet(*paths)
 
     def _write(self, df: DataFrame, table: str, run: int) -> DataFrame:
         df.write.mode("overwrite").parquet(self._path(table, run))
+        self._own.add((table, run))
         return self.spark.read.schema(df.schema).parquet(self._path(table, run))
 
     def bucket(self, location, own_lat, own_lon):
@@ -206,6 +218,7 @@ class IncrementalIngest:
             .partitionBy("bucket")
             .parquet(self._path("rows", run))
         )
+        self._own.add(("rows", run))
         return self.spark.read.schema(_with_bucket(ROWS_SCHEMA)).parquet(self._path("rows", run))
 
     def _rows_in(self, buckets: list[int]) -> DataFrame:
@@ -219,12 +232,15 @@ class IncrementalIngest:
 
     def committed_run(self) -> int:
         """Number of the last committed run; 0 before the first."""
-        row = self._read_all("commits", COMMITS_SCHEMA).agg(F.max("run").alias("m")).first()
-        return int(row["m"]) if row and row["m"] is not None else 0
+        return self.commits().agg(F.max("run")).first()[0] or 0
+
+    def first_run(self) -> int:
+        """The first run whose rows are still read."""
+        return self.commits().agg(F.max("first_run")).first()[0] or 1
 
     def commits(self) -> DataFrame:
         """One row per committed run: files changed and removed, coordinates recomputed."""
-        return self._read_all("commits", COMMITS_SCHEMA)
+        return self._read_all("commits", COMMITS_SCHEMA, first=1)
 
     def ledger(self) -> DataFrame:
         """Processed data files as of the last committed run."""
@@ -423,7 +439,39 @@ class IncrementalIngest:
         self._write(files.table, "files", k)
         n_coords = affected.table.count()
         commit = self.spark.createDataFrame(
-            [(n_changed, n_removed, n_coords, _dt.datetime.now(_dt.timezone.utc))], COMMITS_SCHEMA
+            [(n_changed, n_removed, n_coords, _dt.datetime.now(_dt.timezone.utc), None)], COMMITS_SCHEMA
         )
         self._write(commit, "commits", k)
         return {"run": k, "committed": True, "n_changed": n_changed, "n_removed": n_removed, "n_coords": n_coords}
+
+    def compact(self) -> int:
+        """Rewrite everything live as a run of its own; returns its number.
+
+        Rows of replaced and removed files and replaced hourly rows are left behind.
+        Once the run is committed, the folders of earlier runs are not read any more,
+        and those that this object wrote are deleted.
+        """
+        prev = self.committed_run()
+        if not prev:
+            return prev
+        k = prev + 1
+        files = self._read("files", FILES_SCHEMA, prev)
+        held = Lookup(files.select(F.col("file_path").alias("source_file"), F.col("rows_run").alias("run")), "inc-live")
+        rows = held.join(self._read_all("rows", ROWS_SCHEMA), ["source_file", "run"])
+        self._write_rows(rows.select(*ROWS_SCHEMA.names), k)
+        keys = held.join(self._read_all("keys", KEYS_SCHEMA), ["source_file", "run"])
+        self._write(keys.select(*KEYS_SCHEMA.names), "keys", k)
+        self._write(self.table(), "hourly", k)
+        run = F.lit(k).cast("int")
+        self._write(self._read("coords", COORDS_SCHEMA, prev).withColumn("hourly_run", run), "coords", k)
+        self._write(files.withColumn("rows_run", run), "files", k)
+        for table, schema in (("names", NAMES_SCHEMA), ("stations", STATIONS_SCHEMA)):
+            self._write(self._read(table, schema, prev), table, k)
+        commit = self.spark.createDataFrame([(0, 0, 0, _dt.datetime.now(_dt.timezone.utc), k)], COMMITS_SCHEMA)
+        self._write(commit, "commits", k)
+        for table, run in sorted(self._own):
+            if run < k and table != "commits":
+                fs, path = self._fs(self._path(table, run))
+                fs.delete(path, True)
+        self._own = {(table, run) for table, run in self._own if run == k}
+        return k

@@ -14,10 +14,11 @@ from airshed import config
 from airshed.operators import agreement, audits, cleaning, features, reports, series, spatial, windows
 from airshed.models import evaluate, linear, skill
 from airshed.plans import serve
+from airshed.plans.publish import HourlyPublication
 from airshed.plans.prepare import PrepareRun, trailing_months as _trailing_months
 from airshed.plans.serve import ServeRun
 from airshed.plans.train import TrainRun
-from airshed.session import apply_job_conf, job_dir
+from airshed.session import apply_job_conf, job_dir, run_id
 from airshed.sources import archive, catalog, responses
 from airshed.sources.store import save_table
 from airshed.sources.tables import read_table
@@ -429,3 +430,11 @@ def forecast_outcomes(spark: SparkSession, root: str) -> DataFrame:
     rows = save_table(agreement.forecast_outcomes(run.forecast(), run.table("request_outcomes")), f"{run.out_dir}/outcomes")
     save_table(agreement.outcome_scores(rows), f"{run.out_dir}/outcome_scores")
     return rows
+
+
+def publish_hourly_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the hourly table after each month of landings; what each version changed."""
+    apply_job_conf(spark)
+    publication = HourlyPublication(spark, f"{job_dir(spark, 'publish_hourly_versions')}/{run_id()}")
+    publication.publish(read_table(spark, root, "readings").unionByName(read_table(spark, root, "late_landings")))
+    return publication.changes()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.plans.incremental import IncrementalIngest
+from airshed.plans.incremental import ROWS_SCHEMA, IncrementalIngest
 from airshed.plans.prepare import PrepareRun
 
 
@@ -71,10 +71,27 @@ def test_incremental_runs_match_a_full_run(spark, data_dir, tmp_path, monkeypatc
     assert not third["committed"] and third["n_changed"] == 0 and again.committed_run() == 2
 
     full = PrepareRun(spark, root, out_dir=str(tmp_path / "full")).hourly
-    got = again.table()
-    assert got.count() == full.count()
-    assert got.exceptAll(full.select(*got.columns)).count() == 0
-    assert full.select(*got.columns).exceptAll(got).count() == 0
+
+    def check_table():
+        got = again.table()
+        assert got.count() == full.count()
+        assert got.exceptAll(full.select(*got.columns)).count() == 0
+        assert full.select(*got.columns).exceptAll(got).count() == 0
+
+    check_table()
+
+    # Compaction keeps the table and the ledger, and later runs read only what it wrote.
+    ledger = again.ledger().drop("rows_run").collect()
+    assert again.compact() == 3 and again.first_run() == 3
+    check_table()
+    assert sorted(again.ledger().drop("rows_run").collect()) == sorted(ledger)
+    assert {f.split("/run=")[1][0] for f in again._read_all("rows", ROWS_SCHEMA).inputFiles()} == {"3"}
+    assert again._runs("rows") == [1, 3]  # run 2 was this job's own and is gone
+    later = F.col("last_modified") + F.expr("INTERVAL 1 SECOND")
+    one = again.ledger().orderBy("file_path").first()["file_path"]
+    touched = archive_files.withColumn("last_modified", F.when(F.col("file_path") == one, later).otherwise(F.col("last_modified")))
+    assert again.run(touched, readings, stations)["n_changed"] == 1
+    check_table()
 
 
 def first_uncommitted(archive_files, first_ledger, job):
