@@ -19,8 +19,9 @@ LOWER[65:91] += 32
 IS_WORD = np.zeros(256, dtype=bool)
 IS_WORD[48:58] = IS_WORD[65:91] = IS_WORD[97:123] = IS_WORD[128:] = True
 
-#: Texts are joined up to about this many bytes; one longer text stands alone.
-BLOCK_BYTES = 4 << 20
+#: Texts are joined up to about this many bytes; one longer text stands alone. Hashing
+#: takes some forty times as much memory.
+BLOCK_BYTES = 512 << 10
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -1,11 +1,13 @@
 """Jaccard join of documents on word shingles, with a MinHash LSH forest.
 
-Every distinct set of shingles gets a MinHash signature, cut into trees. Documents
-that share a tree's part of the signature meet, and their exact similarity decides.
-The parts are so short that even a pair at the least similarity meets with the
-target recall; more similar pairs meet more often.
-
-Exact copies are collapsed first. Large groups are split into blocks, and each
+Every distinct set of shingles gets a MinHash signature, cut into one part for each
+tree of the forest. A tree sorts the documents by their parts into a trie, whose nodes
+hold those that share a prefix. Long prefixes are matched first, which only very
+similar documents share, and are then shortened step by step until a pair at the least
+similarity meets with the target recall. In each step, only pairs that no longer prefix
+brought together are new, and their exact similarity decides.
+
+Exact copies are collapsed first. Large nodes are split into blocks, and each
 pair of blocks is compared by a task of its own that passes on sums per document,
 never pairs.
 """
@@ -13,6 +15,7 @@ never pairs.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +29,24 @@ from airshed.session import shared_dir, ship_package
 
 WIDTH = 5  # words in a shingle
 TREES = 16
-DEPTH = 8  # most hashes in a tree's part of the signature
+DEPTH = 6  # hashes in a tree's longest prefix
 
 #: Documents and shingles in one block of a group.
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 500_000
 
 
-def forest(least: float, recall: float) -> tuple[int, int]:
-    """How many trees, and hashes in each one's part, let a pair of similarity
-    ``least`` meet with probability ``recall``: the longest parts for which TREES
-    are enough, or else single hashes and more trees."""
+def forest(least: float, recall: float) -> tuple[int, list[int]]:
+    """The number of trees, and the lengths of the prefixes to match, longest first.
+    They are shortened until a pair of similarity ``least`` meets in some tree with
+    probability ``recall``, whatever else was found; if even single hashes are too
+    long for TREES trees, there are more."""
+    depths = []
     for depth in range(DEPTH, 0, -1):
+        depths.append(depth)
         if 1 - (1 - least**depth) ** TREES >= recall:
-            return TREES, depth
-    return math.ceil(math.log(1 - recall) / math.log(1 - least)), 1
+            return TREES, depths
+    return math.ceil(math.log(1 - recall) / math.log(1 - least)), depths
 
 
 def shingle_sets(texts: pa.Array):
@@ -72,16 +78,21 @@ def signature(shingles: np.ndarray, n: int) -> np.ndarray:
     return low
 
 
+def digest(shingles: np.ndarray) -> bytes:
+    """Sixteen bytes that tell sets of shingles apart."""
+    return np.append(shingles.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(shingles), initial=0)).tobytes()
+
+
 def _sketch(hashes: int):
     def sketch(batches):
         for whole in batches:
             for batch in blocks(whole, "text"):
                 sets = list(shingle_sets(batch.column("text")))
-                digest = [np.append(s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s), initial=0)).tobytes() for s in sets]
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column("doc_id"),
-                        "digest": pa.array(digest, pa.binary()),
+                        "text_key": batch.column("text_key"),
+                        "digest": pa.array([digest(s) for s in sets], pa.binary()),
                         "size": pa.array([len(s) for s in sets], pa.int64()),
                         "signature": pa.array([signature(s, hashes).tobytes() for s in sets], pa.binary()),
                     }
@@ -93,8 +104,8 @@ def _sketch(hashes: int):
 def _sets(batches):
     for whole in batches:
         for batch in blocks(whole, "text"):
-            sets = [pack(s) for s in shingle_sets(batch.column("text"))]
-            yield pa.record_batch({"id": batch.column("doc_id"), "shingles": pa.array(sets, pa.binary())})
+            sets = list(shingle_sets(batch.column("text")))
+            yield pa.record_batch({"digest": pa.array([digest(s) for s in sets], pa.binary()), "shingles": pa.array([pack(s) for s in sets], pa.binary())})
 
 
 def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -115,30 +126,97 @@ def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.
     return result
 
 
-def _compare(trees: int, least: float):
-    """Links within a block, or between two, of one group."""
+def prefixes(marks: np.ndarray, depth: int) -> np.ndarray:
+    """A hash of the first ``depth`` hashes of each document's part for each tree."""
+    out = np.zeros(marks.shape[:2], np.uint64)
+    for i in range(depth):
+        out = mix(out ^ marks[:, :, i].astype(np.uint64))
+    return out
+
+
+def _compare(trees: int, depth: int, longer: int | None, least: float):
+    """New links within a block, or between two, of a node of prefixes of length
+    ``depth``. Pairs with a common prefix of length ``longer`` have been compared."""
 
     def compare(table: pa.Table) -> pa.Table:
-        sets = [unpack(x) for x in table.column("shingles").to_pylist()]
-        marks = np.stack([np.frombuffer(x, np.uint32) for x in table.column("signature").to_pylist()]).reshape(len(sets), trees, -1)
+        marks = np.stack([np.frombuffer(x, np.uint32) for x in table.column("signature").to_pylist()]).reshape(table.num_rows, trees, -1)
         part, tree = table.column("part").to_numpy(), table.column("tree")[0].as_py()
-        one_block = table.column("first")[0].as_py() == table.column("second")[0].as_py()
-        left = np.arange(len(sets)) if one_block else np.flatnonzero(part == table.column("first")[0].as_py())
-        right = left if one_block else np.flatnonzero(part == table.column("second")[0].as_py())
-        both = overlaps(sets, left, right) if len(left) and len(right) else np.zeros((len(left), len(right)))
-        size = np.array([len(s) for s in sets])
-        similar = both / (size[left][:, None] + size[right] - both)
-        i, j = np.nonzero(similar >= least - 1e-7)
-        i, j = left[i], right[j]
-        new = i < j if one_block else np.ones(len(i), bool)
-        # A pair belongs to the first tree in which it meets.
-        for t in range(tree):
-            new &= ~(marks[i, t] == marks[j, t]).all(axis=1)
-        return pa.Table.from_batches([summarise(i[new], j[new], table.column("id").to_numpy(), table.column("copies").to_numpy())])
+        first, second = table.column("first")[0].as_py(), table.column("second")[0].as_py()
+        left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
+        new = left[:, None] < right if first == second else np.ones((len(left), len(right)), bool)
+        if longer:
+            before = prefixes(marks, longer)
+            for t in range(trees):
+                new &= before[left, t][:, None] != before[right, t]
+        now = prefixes(marks, depth)
+        for t in range(tree):  # a pair belongs to the first tree in which it meets
+            new &= now[left, t][:, None] != now[right, t]
+        rows, columns = new.any(axis=1), new.any(axis=0)
+        left, right, new = left[rows], right[columns], new[np.ix_(rows, columns)]
+        if new.any():
+            own, at = np.unique(np.concatenate([left, right]), return_inverse=True)
+            sets = [unpack(x) for x in table.column("shingles").take(pa.array(own)).to_pylist()]
+            both = overlaps(sets, at[: len(left)], at[len(left) :])
+            size = np.array([len(s) for s in sets])
+            similar = both / (size[at[: len(left)]][:, None] + size[at[len(left) :]] - both)
+            new &= similar >= least - 1e-7
+        i, j = np.nonzero(new)
+        return pa.Table.from_batches([summarise(left[i], right[j], table.column("id").to_numpy(), table.column("copies").to_numpy())])
 
     return compare
 
 
+def classify(docs: DataFrame, least: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """What ``jaccard_join`` says of each row, with text_key (a hash of its text) and
+    kept: the doc_id and text_key of the row that stands for its class."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    shared_dir(spark)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    trees, depths = forest(least, recall)
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    sketches = keyed.mapInArrow(_sketch(trees * depths[0]), "doc_id long, text_key long, digest binary, size long, signature binary")
+    some = F.col("doc_id").isNotNull() & (F.col("size") > 0)
+    sketches = sketches.withColumn("digest", F.when(some, F.col("digest"))).checkpoint()
+    classes = sketches.where("digest is not null").groupBy("digest").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("kept"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("signature").alias("signature")
+    )
+    classes = classes.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+
+    in_trees = classes.select("id", "size", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "signature")
+    prefix = lambda depth: F.expr(f"xxhash64(substring(signature, tree * {4 * depths[0]} + 1, {4 * depth}))")
+    steps = []
+    for longer, depth in zip([None, *depths], depths):
+        met = in_trees.select("id", "size", "tree", prefix(depth).alias("prefix"), prefix(longer or depths[0]).alias("child"))
+        nodes = met.groupBy("tree", "prefix").agg(
+            F.count("*").alias("n"), F.sum("size").alias("shingles"), F.expr("bit_xor(xxhash64(id))").alias("who"), F.min("child").alias("low"), F.max("child").alias("high")
+        )
+        nodes = nodes.where("n > 1" if longer is None else "low <> high")  # a node with one child has no new pairs
+        # Trees in which the very same documents meet need only one comparison.
+        nodes = nodes.groupBy("n", "shingles", "who").agg(F.min(F.struct("tree", "prefix")).alias("g"))
+        nodes = nodes.select("g.*", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+        members = met.join(nodes, ["tree", "prefix"]).select("id", "tree", "prefix", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("part"))
+        members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+        steps.append((longer, depth, members.withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other")).checkpoint()))
+
+    compared = reduce(DataFrame.union, [members.select("id") for _, _, members in steps]).distinct()
+    compared = classes.join(compared, "id").select("digest", "id", "copies", "signature", F.col("kept.doc_id").alias("doc_id")).checkpoint()
+    texts = join_small(docs, compared.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = texts.mapInArrow(_sets, "digest binary, shingles binary").dropDuplicates(["digest"])
+    sets = compared.drop("doc_id").join(sets, "digest").drop("digest").checkpoint()
+    links = [
+        members.join(sets, "id").groupBy("tree", "prefix", "first", "second").applyInArrow(_compare(trees, depth, longer, least), LINKS)
+        for longer, depth, members in steps
+    ]
+    groups = grouped(classes.select("digest", "id", "copies", "kept"), reduce(DataFrame.union, links)).checkpoint()
+    first = groups.groupBy("component").agg(F.min("kept").alias("kept"))
+    groups = groups.drop("kept").join(first, "component")
+    own = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
+    return sketches.join(groups, "digest", "left").select(
+        "doc_id", "text_key", F.coalesce(F.col("n_links") + F.col("copies") - 1, F.lit(0)).alias("n_links"), F.coalesce("kept", own).alias("kept")
+    )
+
+
 def jaccard_join(docs: DataFrame, least: float = 0.8, recall: float = 0.999) -> DataFrame:
     """Links between documents whose shingle sets have a similarity of ``least`` or more.
 
@@ -147,47 +225,25 @@ def jaccard_join(docs: DataFrame, least: float = 0.8, recall: float = 0.999) ->
     (other rows linked directly, copies included) and class_id (the smallest
     doc_id reachable by links, the row's own without any). Words are runs of
     letters and digits, without case; a text of fewer than five words is one
-    shingle. Texts without words (null or empty ones too) link with nothing, nor
-    do rows without a doc_id. Repeated rows are copies. Other columns are ignored.
+    shingle, and one of any length is compared whole. Texts without words (null or
+    empty ones too) link with nothing, nor do rows without a doc_id. Repeated rows are
+    copies; different texts under one doc_id are rows of their own. Other columns are
+    ignored.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    shared_dir(spark)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    trees, depth = forest(least, recall)
-    sketches = docs.mapInArrow(_sketch(trees * depth), "doc_id long, digest binary, size long, signature binary")
-    some = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    sketches = sketches.withColumn("digest", F.when(some, F.col("digest"))).checkpoint()
-    classes = sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("signature").alias("signature")).checkpoint()
-
-    prefix = F.expr(f"xxhash64(substring(signature, tree * {4 * depth} + 1, {4 * depth}))")
-    met = classes.select("id", "size", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "signature").select("id", "size", "tree", prefix.alias("prefix"))
-    groups = met.groupBy("tree", "prefix").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), F.expr("bit_xor(xxhash64(id))").alias("who")).where("n > 1")
-    # Trees in which the very same documents meet need only one comparison.
-    groups = groups.groupBy("n", "shingles", "who").agg(F.min(F.struct("tree", "prefix")).alias("g")).select("g.*", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = met.join(groups, ["tree", "prefix"]).select("id", "tree", "prefix", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("part"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks").checkpoint()
-    sets = join_small(docs, members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
-    rows = members.join(classes.select("id", "copies", "signature"), "id").join(sets.dropDuplicates(["id"]), "id")
-    rows = rows.withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other"))
-    links = rows.groupBy("tree", "prefix", "first", "second").applyInArrow(_compare(trees, least), LINKS)
-
-    groups = grouped(classes.select("digest", "id", "copies"), links)
-    return sketches.join(groups, "digest", "left").select(
-        "doc_id", F.coalesce(F.col("n_links") + F.col("copies") - 1, F.lit(0)).alias("n_links"), F.coalesce("component", "doc_id").alias("class_id")
-    )
+    return classify(docs, least, recall).select("doc_id", "n_links", F.col("kept.doc_id").alias("class_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the
-    smallest doc_id. Of repeated rows of it, one stays. Rows without a doc_id and
-    texts without words stay."""
-    classes = jaccard_join(docs).checkpoint()
-    dropped = classes.where("class_id <> doc_id").select("doc_id").distinct()
-    repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    kept = join_small(docs, dropped, "doc_id", "left_anti")
-    once, more = join_small(kept, repeated, "doc_id", "left_anti"), join_small(kept, repeated, "doc_id", "left_semi")
-    return once.unionByName(more.dropDuplicates(["doc_id"])).select(*docs.columns)
+    """``docs`` with one row of each group of near copies, the one with the smallest
+    doc_id. Of repeated rows of it, one stays. Different texts under one doc_id are told
+    apart. Rows without a doc_id and texts without words stay."""
+    rows = classify(docs).where("doc_id is not null").select(F.struct("doc_id", "text_key").alias("_row"), "kept").checkpoint()
+    dropped = rows.where("kept <> _row").select("_row").distinct()
+    repeated = rows.groupBy("_row").count().where("count > 1").select("_row").checkpoint()
+    key = F.when(F.col("doc_id").isNotNull(), F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")))
+    kept = join_small(docs.withColumn("_row", key), dropped, "_row", "left_anti")
+    once, more = join_small(kept, repeated, "_row", "left_anti"), join_small(kept, repeated, "_row", "left_semi")
+    return once.unionByName(more.dropDuplicates(["_row"])).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

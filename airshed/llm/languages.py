@@ -30,10 +30,18 @@ UNKNOWN = "und"
 _SHOWN = np.where(IS_WORD & ~((np.arange(256) >= 48) & (np.arange(256) < 58)), LOWER, 32).astype(np.uint8)
 
 
-def grams(data: np.ndarray) -> np.ndarray:
-    """The hashed 4-gram that begins at each byte."""
-    shown = np.concatenate([_SHOWN[data], np.full(3, 32, np.uint8)]).astype(np.uint32)
-    packed = shown[:-3] | shown[1:-2] << 8 | shown[2:-1] << 16 | shown[3:] << 24
+def grams(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hashed 4-gram that begins at each byte. ``starts`` has where each text
+    starts and, last, the total length; past the end of a text there are spaces."""
+    shown = _SHOWN[data].astype(np.uint32)
+    packed = shown.copy()
+    for i in (1, 2, 3):
+        following = np.full(len(shown), 32, np.uint32)
+        following[:-i] = shown[i:]
+        for back in range(1, i + 1):
+            past = starts[1:] - back
+            following[past[past >= 0]] = 32
+        packed |= following << np.uint32(8 * i)
     packed *= np.uint32(2654435761)
     return packed >> np.uint32(32 - GRAM_BITS)
 
@@ -44,7 +52,7 @@ def _count(batches):
     for whole in batches:
         for batch in blocks(whole, "text"):
             data, starts = text_bytes(batch.column("text"))
-            found = grams(data)
+            found = grams(data, starts)
             langs = batch.column("lang").to_pylist()
             for lang in set(langs):
                 own = np.repeat(np.array([x == lang for x in langs]), np.diff(starts))
@@ -93,7 +101,7 @@ def detect(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     n = -(-size[full] // SPAN)
     first = np.cumsum(n) - n
     begins = np.repeat(starts[:-1][full], n) + (np.arange(n.sum()) - np.repeat(first, n)) * SPAN
-    logs = np.add.reduceat(table[grams(data)], begins, axis=0).astype(np.float64)
+    logs = np.add.reduceat(table[grams(data, starts)], begins, axis=0).astype(np.float64)
     likelihood = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -600))
     shares, _ = _mixture(likelihood, first, np.ones((len(full), table.shape[1])))
     order = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
@@ -115,8 +123,9 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
     text), lang_score (that share) and lang_set (all languages of the text,
     largest share first).
 
-    A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if no language was learned. Other columns pass through; columns
+    A text is judged alone, whatever stands beside it; a very short one by the few
+    n-grams it has. One that is null or has no letter is ``und`` with score 0, and so
+    is every text if no language was learned. Other columns pass through; columns
     with these names are replaced.
     """
     ship_package(docs.sparkSession)

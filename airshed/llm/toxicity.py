@@ -21,7 +21,8 @@ from airshed.session import ship_package
 FEATURES = 1 << 20
 PREFIXES = (4, 5)
 
-#: The classifier is fitted on at most so many toxic and so many unlabelled texts.
+#: The classifier is fitted on at most so many toxic and so many unlabelled texts,
+#: unless ``train_toxicity`` is told otherwise.
 MOST_TOXIC = 3_000
 MOST_UNLABELLED = 6_000
 
@@ -99,8 +100,11 @@ def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float) -> tuple[np.ndarray
     return full, float(bias)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> tuple[np.ndarray, float] | None:
-    """Fits the classifier on documents that satisfy ``learn``.
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, learn: Column, most_toxic: int = MOST_TOXIC, most_unlabelled: int = MOST_UNLABELLED
+) -> tuple[np.ndarray, float] | None:
+    """Fits the classifier on documents that satisfy ``learn``, at most ``most_toxic``
+    toxic ones and ``most_unlabelled`` of any kind. The driver holds these texts.
 
     ``labels`` has doc_id and toxic (1, 0 or null); a document counts as toxic
     if any of its labels says so. The class prior is the share of toxic ones
@@ -112,7 +116,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> tuple[n
     if not prior:
         return None
     draw = lambda ids, most: [r[0] for r in ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()]
-    groups = [draw(marks.where("toxic = 1"), MOST_TOXIC), draw(docs.where(learn), MOST_UNLABELLED)]
+    groups = [draw(marks.where("toxic = 1"), most_toxic), draw(docs.where(learn), most_unlabelled)]
     texts = []
     for ids in groups:
         drawn = docs.sparkSession.createDataFrame([(i,) for i in ids], "doc_id long")

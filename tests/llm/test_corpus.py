@@ -42,6 +42,35 @@ def test_jaccard_classes(docs):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 4, 5, 6, 7, None]
 
 
+def test_jaccard_links_equal_brute_force(spark):
+    rng = np.random.default_rng(8)
+    texts = []
+    for _ in range(60):  # families of edited copies, from nearly equal to unlike
+        words = [f"w{i}" for i in rng.integers(0, 400, rng.integers(3, 90))]
+        for _ in range(rng.integers(1, 9)):
+            copy = list(words)
+            for place in rng.integers(0, len(words), rng.integers(0, 3)):
+                copy[place] = f"e{rng.integers(0, 9)}"
+            texts.append(" ".join(copy))
+    rows = [(i // 2, text) for i, text in enumerate(texts)]  # two texts under each doc_id
+    shingles = lambda t: {tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))}
+    sets = [shingles(text) for text in texts]
+    near = np.array([[len(a & b) >= 0.8 * len(a | b) for b in sets] for a in sets])
+    root = np.arange(len(sets))
+    while (new := np.where(near, root, len(sets)).min(axis=1)).tolist() != root.tolist():
+        root = new
+    found = jaccard.jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, found)) == Counter((i // 2, int(near[i].sum()) - 1, int(root[i]) // 2) for i in range(len(sets)))
+    kept = jaccard.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == len(set(root)) and {r.doc_id for r in kept} == {int(r) // 2 for r in root}
+
+
+def test_prefixes_are_shortened_until_the_target_recall():
+    assert jaccard.forest(0.8, 0.999) == (16, [6, 5, 4]) and jaccard.forest(0.95, 0.9) == (16, [6])
+    trees, depths = jaccard.forest(0.2, 0.999)
+    assert depths[-1] == 1 and 1 - 0.8**trees >= 0.999
+
+
 def test_many_close_copies_do_not_hide_links_near_the_threshold(spark):
     close = [(i, " ".join("other" if k == i else f"close{k}" for k in range(400))) for i in range(400)]
     # Both texts of a pair share 89 of 111 shingles, a similarity of 0.802.
@@ -112,6 +141,21 @@ def test_languages_of_odd_texts(docs):
     assert {r.lang_pred for r in languages.identify_languages(docs, languages.train_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_languages_do_not_depend_on_the_texts_beside(spark):
+    rng = np.random.default_rng(6)
+    letters = {"xx": "abcdefgh", "yy": "ghijklmn"}
+    text = lambda lang, most: " ".join("".join(rng.choice(list(letters[lang]), rng.integers(1, 9))) for _ in range(rng.integers(1, most)))
+    rows = [(i, text(lang, most), lang) for i, (lang, most) in enumerate([("xx", 40), ("yy", 40), ("xx", 3), ("yy", 3)] * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang_pred string")
+    langs, table = languages.train_languages(docs.where("doc_id < 200").withColumnRenamed("lang_pred", "lang"))
+    texts = pa.array([t for _, t, _ in rows], pa.string())
+    together = languages.detect(texts, table)
+    assert (together == np.concatenate([languages.detect(texts[i : i + 1], table) for i in range(len(texts))])).all()
+    found = {r.doc_id: r.lang_pred for r in languages.identify_languages(docs, (langs, table)).collect()}
+    unseen = [found[i] == lang for i, _, lang in rows if i >= 200]
+    assert np.mean(unseen) > 0.95
+
+
 def test_texts_stay_if_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.drop_unknown_languages(spark, docs, "").collect()] == [1]
