@@ -21,6 +21,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,9 @@ GATHERED_WORDS = 1_000_000
 #: Rare words whose ids a task keeps at hand.
 RARE_WORDS = 200_000
 
+#: Bytes from which on a word's pairs are kept in a heap.
+LONG_WORD = 256
+
 _NONE = 1 << 60
 _LATIN = "ISO-8859-1"
 
@@ -120,6 +124,8 @@ def fold_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The same fold for one rare word, inside a task."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return _fold_long(word, ranks)
     parts = [word[i : i + 1] for i in range(len(word))]
     found = [ranks.get(a + b, _NONE) for a, b in zip(parts, parts[1:])]
     while found and (low := min(found)) != _NONE:
@@ -133,6 +139,24 @@ def fold_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in parts]
 
 
+def _fold_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The fold with a heap of the pairs' ranks, so that the time of a merge hardly
+    grows with the word. Pieces are known by where they begin."""
+    end, before = list(range(1, len(word) + 1)), list(range(-1, len(word)))  # before[len(word)] is the last piece
+    pairs = [(ranks[pair], i, i + 2) for i in range(len(word) - 1) if (pair := word[i : i + 2]) in ranks]
+    heapify(pairs)
+    while pairs:
+        _, i, stop = heappop(pairs)
+        middle = end[i]
+        if not middle or middle == len(word) or end[middle] != stop:
+            continue  # one of the two has been merged since
+        end[i], end[middle], before[stop] = stop, 0, i
+        for begin, stop in ((before[i], stop), (i, end[stop] if stop < len(word) else 0)):
+            if begin >= 0 and stop and (rank := ranks.get(word[begin:stop])) is not None:
+                heappush(pairs, (rank, begin, stop))
+    return [ranks[word[i:stop]] for i, stop in enumerate(end) if stop]
+
+
 def _count_words(batches):
     """(word, n) of each word in a task's texts; passed on whenever many have gathered."""
     counts: Counter = Counter()
@@ -150,11 +174,22 @@ def _counted(counts: Counter) -> pa.RecordBatch:
 
 
 def common_words(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WORDS) -> pa.Table:
-    """(word, ids) of the ``most`` most frequent distinct words, ids comma-joined. As an
-    Arrow table they take a tenth of the driver's memory that Python strings would."""
+    """(word, ids) of about the ``most`` most frequent distinct words, ids comma-joined. As
+    an Arrow table they take a tenth of the driver's memory that Python strings would.
+
+    How frequent these are is read from a histogram of all words' counts, so words are
+    never sorted. Of those in the last class, a share is taken by their hash.
+    """
     shared_dir(docs.sparkSession)
     counts = docs.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(most).select("word").checkpoint()
+    counts = counts.select("word", F.floor(F.log2("n") * 16).alias("class")).checkpoint()
+    share = F.lit(0.0)
+    for level, n in sorted(counts.groupBy("class").count().collect(), reverse=True):
+        share = F.when(F.col("class") == level, min(1.0, most / n)).otherwise(share)
+        most -= n
+        if most <= 0:
+            break
+    top = counts.where(F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < share * (1 << 20)).select("word")
     top = top.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     by_chars = {piece.decode(_LATIN): rank for piece, rank in ranks.items()}
     ids = with_map(by_chars, "int", lambda m: encode_word(F.decode(F.encode("word", "UTF-8"), _LATIN), m))

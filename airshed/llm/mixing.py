@@ -20,6 +20,9 @@ from airshed.session import shared_dir
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 #: Documents in one slice of a source whose keys are sorted together.
+#: Targets of up to so many sources are sent to every task.
+MOST_SOURCES = 100_000
+
 SLICE_ROWS = 512
 
 #: Further passes that fill the gap a document too large for it has left.
@@ -110,8 +113,11 @@ def mix_sources(
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     slices = F.ceil(F.col("n_docs") / SLICE_ROWS)
     targets = targets.withColumn("epochs", epochs).withColumn("gap", F.col("target") - F.col("epochs") * F.col("source_size"))
+    # Joined to a copy of the few sources, no task has to take in all rows of one.
+    few = targets.count() <= MOST_SOURCES
+    per_source = lambda table: F.broadcast(table) if few else table
     rows = (
-        rows.join(F.broadcast(targets) if targets.count() <= 100_000 else targets, rows["source"].eqNullSafe(targets["source"]))
+        rows.join(per_source(targets), rows["source"].eqNullSafe(targets["source"]))
         .drop(targets["source"])
         .withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * slices))
         .withColumn("extra", F.lit(False))
@@ -121,7 +127,7 @@ def mix_sources(
         rows = _running_size(rows, wanted).withColumn("now", wanted & (F.col("upto") <= F.col("gap"))).checkpoint()
         filled = rows.groupBy("stratum").agg(F.sum(F.when(F.col("now"), F.col("size")).otherwise(0)).alias("filled"))
         rows = (
-            rows.join(filled, "stratum")
+            rows.join(per_source(filled), "stratum")
             .withColumn("gap", F.col("gap") - F.col("filled"))
             .withColumn("extra", F.col("extra") | F.col("now"))
             .drop("filled", "now", "upto")
@@ -130,7 +136,7 @@ def mix_sources(
     off = F.when(~F.col("extra") & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")), F.abs(F.col("size") - F.col("gap")))
     rank = F.when(off.isNotNull(), F.struct(off.alias("off"), "key", "doc_id"))
     last = rows.groupBy("stratum").agg(F.min(rank).alias("last"))
-    rows = rows.join(last, "stratum").withColumn("extra", F.col("extra") | F.coalesce(rank == F.col("last"), F.lit(False)))
+    rows = rows.join(per_source(last), "stratum").withColumn("extra", F.col("extra") | F.coalesce(rank == F.col("last"), F.lit(False)))
     times = (F.col("epochs") + F.col("extra").cast("int")).cast("int")
     return rows.select(
         "doc_id", "row", "source", "size", "source_size", "target", times.alias("times"), (F.col("size") * times).alias("taken")
@@ -138,10 +144,14 @@ def mix_sources(
 
 
 def take_mix(docs: DataFrame, quality: DataFrame) -> DataFrame:
-    """The documents of the mix: each row of ``docs`` as often as it is taken."""
-    mix = mix_sources(docs, quality).groupBy("row").agg(F.max("times").alias("times")).where("times > 0")
-    taken = join_small(docs.withColumn("row", F.xxhash64("doc_id", "source", "text")), mix, "row", "inner")
-    return taken.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    """The documents of the mix: each row of ``docs`` as often as it is taken.
+
+    All columns pass through, whatever their names. Documents with a null id, text or
+    source are mixed like others. An empty table stays empty.
+    """
+    mix = mix_sources(docs, quality).groupBy(F.col("row").alias("_mix_row")).agg(F.max("times").alias("_mix_times")).where("_mix_times > 0")
+    taken = join_small(docs.withColumn("_mix_row", F.xxhash64("doc_id", "source", "text")), mix, "_mix_row", "inner")
+    return taken.withColumn("_mix_times", F.explode(F.sequence(F.lit(1), "_mix_times"))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -99,6 +100,17 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0), quality_weights).count() == 0
 
 
+def test_mixed_rows_keep_all_columns(spark):
+    rows = [(i, None if i == 3 else "w " * (1 + i % 5), None if i < 9 else "s", -i, f"t{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row int, times string")
+    weights = mixing.quality_weights(spark.createDataFrame([], "doc_id long, quality int"))
+    mix = {r.doc_id: r.times for r in mixing.mix_sources(docs, weights).collect()}
+    taken = mixing.take_mix(docs, weights)
+    assert taken.columns == docs.columns
+    assert Counter(map(tuple, taken.collect())) == Counter({row: mix[row[0]] for row in rows if mix[row[0]]})
+    assert mixing.take_mix(docs.limit(0), weights).count() == 0
+
+
 def test_license_places(docs):
     found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert (found[7].n_words, found[7].n_base, found[7].first_word, found[7].last_word) == (7, 2, 3, 5)
@@ -134,6 +146,27 @@ def test_bpe_is_the_tokenizers(docs):
     assert Counter(map(tuple, bpe.round_trip(docs, path).collect())) == Counter(expected)
 
 
+def test_long_words_are_folded_like_short_ones(monkeypatch):
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    own = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    rng = np.random.default_rng(7)
+    words = ["".join(rng.choice(list(letters), n)) for letters in ("ab", "the rain", "éüß中文", "a") for n in (2, 9, 60, 300, 3000)]
+    for word in words:
+        if word.encode() not in ranks:
+            assert bpe.fold_word(word.encode(), ranks) == bpe._fold_long(word.encode(), ranks) == own.encode_ordinary(word)
+    begin = time.monotonic()
+    bpe.fold_word(b"gratis" * 100_000, ranks)
+    assert time.monotonic() - begin < 60
+
+
+def test_bpe_of_an_empty_table_and_a_column_named_ids(spark):
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = spark.createDataFrame([(7, "b b a", "old"), (8, None, "old")], "n long, text string, ids string")
+    ids = ",".join(str(ranks[piece]) for piece in (b"b", b" b", b" a"))
+    assert {tuple(r) for most in (1, 9) for r in bpe.encode_texts(docs, ranks, most).collect()} == {(7, "b b a", ids), (8, None, "")}
+    assert bpe.encode_texts(docs.limit(0), ranks).count() == 0
+
+
 def test_languages_of_odd_texts(docs):
     model = languages.train_languages(docs)
     found = languages.identify_languages(docs, model).select("doc_id", "lang_pred").collect()
