@@ -20,11 +20,11 @@ from airshed.session import shared_dir
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 #: Documents in one slice of a source whose keys are sorted together.
+SLICE_ROWS = 512
+
 #: Targets of up to so many sources are sent to every task.
 MOST_SOURCES = 100_000
 
-SLICE_ROWS = 512
-
 #: Further passes that fill the gap a document too large for it has left.
 FILL_PASSES = 4
 
