@@ -30,7 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airshed.session import shared_dir, ship_package
+from airshed.llm.text import prepare
+from airshed.session import shared_dir
 
 #: The split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -183,13 +184,14 @@ def common_words(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WO
     shared_dir(docs.sparkSession)
     counts = docs.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = counts.select("word", F.floor(F.log2("n") * 16).alias("class")).checkpoint()
-    share = F.lit(0.0)
-    for level, n in sorted(counts.groupBy("class").count().collect(), reverse=True):
-        share = F.when(F.col("class") == level, min(1.0, most / n)).otherwise(share)
+    last, share = -1, 0.0
+    for last, n in sorted(counts.groupBy("class").count().collect(), reverse=True):
+        share = min(1.0, most / n)
         most -= n
         if most <= 0:
             break
-    top = counts.where(F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < share * (1 << 20)).select("word")
+    drawn = F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < share * (1 << 20)
+    top = counts.where((F.col("class") > last) | ((F.col("class") == last) & drawn)).select("word")
     top = top.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     by_chars = {piece.decode(_LATIN): rank for piece, rank in ranks.items()}
     ids = with_map(by_chars, "int", lambda m: encode_word(F.decode(F.encode("word", "UTF-8"), _LATIN), m))
@@ -203,7 +205,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WO
     A null or empty text has none (the empty string). Repeated rows are encoded
     each, other columns pass through; one named ids is replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.drop("ids")
     shared = docs.sparkSession.sparkContext.broadcast((common_words(docs, ranks, most), ranks))
 

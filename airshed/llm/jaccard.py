@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from airshed.llm.components import LINKS, grouped, summarise
 from airshed.llm.hashing import blocks, mix, shingle_hashes, text_bytes, word_hashes
+from airshed.llm.text import prepare
 from airshed.operators.joins import join_small
-from airshed.session import shared_dir, ship_package
+from airshed.session import shared_dir
 
 WIDTH = 5  # words in a shingle
 TREES = 16
@@ -170,7 +171,7 @@ def classify(docs: DataFrame, least: float = 0.8, recall: float = 0.999) -> Data
     """What ``jaccard_join`` says of each row, with text_key (a hash of its text) and
     kept: the doc_id and text_key of the row that stands for its class."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     shared_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     trees, depths = forest(least, recall)

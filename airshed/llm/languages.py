@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.llm.hashing import IS_WORD, LOWER, blocks, text_bytes
-from airshed.session import ship_package
+from airshed.llm.text import prepare
 
 GRAM_BITS = 15
 SPAN = 48  # bytes
@@ -66,7 +66,7 @@ def train_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """The languages in ``docs`` (text, lang) and the log-probability of each
     4-gram (row) in each of them (column). Null texts and languages are left
     out. The model has 2**GRAM_BITS rows whatever the size of the corpus."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     known = docs.where("text is not null and lang is not null").select("text", "lang")
     counts = known.mapInArrow(_count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     langs = sorted(counts["lang"].unique())
@@ -128,7 +128,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
     is every text if no language was learned. Other columns pass through; columns
     with these names are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.drop("lang_pred", "lang_score", "lang_set")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     added = [("lang_pred", T.StringType()), ("lang_score", T.DoubleType()), ("lang_set", T.ArrayType(T.StringType()))]

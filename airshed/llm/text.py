@@ -1,10 +1,22 @@
-"""Column expressions on whole texts."""
+"""Whole texts in a session: its settings, and column expressions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.session import ship_package
+
+#: Texts, or vectors, that Python workers receive at a time. By rows alone, a batch could
+#: take any amount of memory.
+BATCH_BYTES = "4m"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Lets Python workers run the corpus operators, in bounded memory."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def count_words(text: Column, gap: str) -> Column:
     """The number of words in ``text``, which are what the pattern ``gap``

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.hashing import blocks, text_bytes, word_hashes
-from airshed.session import ship_package
+from airshed.llm.text import prepare
 
 FEATURES = 1 << 20
 PREFIXES = (4, 5)
@@ -137,7 +137,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float] | None) -> D
     docs = docs.drop("toxicity")
     if model is None:
         return docs.withColumn("toxicity", F.lit(0.0))
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model[0].astype(np.float32), model[1]))
 
     def score(batches):
