@@ -198,15 +198,8 @@ def common_words(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WO
     return top.select("word", ids.alias("ids")).toArrow()
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WORDS) -> DataFrame:
-    """Adds ``ids`` to ``docs``: the token ids of ``text``, comma-joined, as a
-    byte-level BPE tokenizer with these ranks gives them without special tokens.
-
-    A null or empty text has none (the empty string). Repeated rows are encoded
-    each, other columns pass through; one named ids is replaced.
-    """
-    prepare(docs.sparkSession)
-    docs = docs.drop("ids")
+def _encoder(docs: DataFrame, ranks: dict[bytes, int], most: int):
+    """What a task does to batches of ``docs`` to add their ids."""
     shared = docs.sparkSession.sparkContext.broadcast((common_words(docs, ranks, most), ranks))
 
     def encode(batches):
@@ -224,7 +217,20 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WO
             texts = [ids(_SPLIT.findall(t or "")) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "ids"])
 
-    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField("ids", T.StringType())]))
+    return encode
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WORDS) -> DataFrame:
+    """Adds ``ids`` to ``docs``: the token ids of ``text``, comma-joined, as a
+    byte-level BPE tokenizer with these ranks gives them without special tokens.
+
+    A null or empty text has none (the empty string). Words of any length are encoded
+    whole. Repeated rows are encoded each, other columns pass through; one named ids is
+    replaced.
+    """
+    prepare(docs.sparkSession)
+    docs = docs.drop("ids")
+    return docs.mapInArrow(_encoder(docs, ranks, most), T.StructType([*docs.schema.fields, T.StructField("ids", T.StringType())]))
 
 
 def decode_ids(ids: Iterable[str], ranks: dict[bytes, int]) -> Iterator[bytes]:
@@ -251,6 +257,7 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None, with_ids: bool =
     """doc_id, n_tokens, ids_sha256 and decoded_sha256 (SHA-256 in hex of the
     comma-joined ids and of the decoded bytes) for each row of ``docs``, and the
     ids themselves if asked for."""
+    prepare(docs.sparkSession)
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -268,6 +275,8 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None, with_ids: bool =
                 }
             )
 
-    encoded = encode_texts(docs.select(F.col("doc_id").cast("long"), "text"), ranks).select("doc_id", "ids")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    encode = _encoder(docs, ranks, COMMON_WORDS)
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return encoded.mapInArrow(digest, f"{schema}, ids string" if with_ids else schema)
+    # One after the other in the same worker, so that the ids are not passed around.
+    return docs.mapInArrow(lambda batches: digest(encode(batches)), f"{schema}, ids string" if with_ids else schema)
