@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.hashing import blocks, text_bytes, word_hashes
 from airshed.llm.text import prepare
+from airshed.session import shared_dir
 
 FEATURES = 1 << 20
 PREFIXES = (4, 5)
@@ -26,9 +27,6 @@ PREFIXES = (4, 5)
 MOST_TOXIC = 3_000
 MOST_UNLABELLED = 6_000
 
-#: Bytes of these texts that are hashed at a time, to bound the driver's memory.
-FITTED_BYTES = 1 << 20
-
 EPOCHS = 150
 STEP = 0.05
 SPARSITY = 1e-4
@@ -54,26 +52,16 @@ def _soft(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float) -> tuple[np.ndarray, float]:
-    """Weights of all features and the bias. Most weights are zero."""
-    n_toxic, n = len(toxic), len(toxic) + len(unlabelled)
-    batch = pa.record_batch({"text": pa.concat_arrays([toxic, unlabelled])})
-
-    def pieces(kept: np.ndarray | None = None):
-        start = 0
-        for piece in blocks(batch, "text", FITTED_BYTES):
-            rows, cols = features(piece.column("text"), kept)
-            yield rows + start, cols
-            start += piece.num_rows
-
-    in_toxic, in_all = np.zeros(FEATURES), np.zeros(FEATURES)
-    for rows, cols in pieces():
-        in_toxic += np.bincount(cols[rows < n_toxic], minlength=FEATURES)
-        in_all += np.bincount(cols, minlength=FEATURES)
+def telling(in_toxic: np.ndarray, in_all: np.ndarray, n_toxic: int, n: int) -> np.ndarray:
+    """Which features to fit, from how many of the ``n`` texts have each one."""
     share = in_all / n
     spread = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / (n - n_toxic)) + 1e-12)
-    telling = np.abs(in_toxic / n_toxic - (in_all - in_toxic) / (n - n_toxic)) > CERTAINTY * spread
-    rows, cols = (np.concatenate(x) for x in zip(*pieces(telling)))
+    return np.abs(in_toxic / n_toxic - (in_all - in_toxic) / (n - n_toxic)) > CERTAINTY * spread
+
+
+def fit(rows: np.ndarray, cols: np.ndarray, n_toxic: int, n: int, prior: float) -> tuple[np.ndarray, float]:
+    """Weights of all features and the bias, from the features (cols) of ``n`` texts
+    (rows), of which the first ``n_toxic`` are toxic. Most weights are zero."""
     used, cols = np.unique(cols, return_inverse=True)
     weights, bias = np.zeros(len(used)), -1.0
     first, second = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
@@ -104,27 +92,62 @@ def train_toxicity(
     docs: DataFrame, labels: DataFrame, learn: Column, most_toxic: int = MOST_TOXIC, most_unlabelled: int = MOST_UNLABELLED
 ) -> tuple[np.ndarray, float] | None:
     """Fits the classifier on documents that satisfy ``learn``, at most ``most_toxic``
-    toxic ones and ``most_unlabelled`` of any kind. The driver holds these texts.
+    toxic ones and ``most_unlabelled`` of any kind. The driver holds only which of
+    the features that tell toxic texts apart each of them has.
 
     ``labels`` has doc_id and toxic (1, 0 or null); a document counts as toxic
     if any of its labels says so. The class prior is the share of toxic ones
     among labelled documents. Texts are drawn by a hash of their doc_id, so a
-    rerun fits the same model. None if there is no toxic example.
+    rerun fits the same model. Labels without a document, and null texts, are left out.
+    None if there is no toxic example.
     """
+    prepare(docs.sparkSession)
+    shared_dir(docs.sparkSession)
     marks = labels.where("toxic is not null and doc_id is not null").where(learn).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = marks.agg(F.avg("toxic")).first()[0]
     if not prior:
         return None
     draw = lambda ids, most: [r[0] for r in ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()]
     groups = [draw(marks.where("toxic = 1"), most_toxic), draw(docs.where(learn), most_unlabelled)]
-    texts = []
-    for ids in groups:
+    parts = []
+    for is_toxic, ids in zip((True, False), groups):
         drawn = docs.sparkSession.createDataFrame([(i,) for i in ids], "doc_id long")
         found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi").where("text is not null")
-        texts.append(found.orderBy("doc_id", "text").select("text").toArrow().column("text").combine_chunks().cast(pa.large_string()))
-    if not len(texts[0]):
+        parts.append(found.withColumn("is_toxic", F.lit(is_toxic)))
+    texts = parts[0].union(parts[1]).checkpoint()
+    sizes = dict(texts.groupBy("is_toxic").count().collect())
+    if len(sizes) < 2:
         return None
-    return fit(*texts, float(min(max(prior, 1e-4), 0.9)))
+
+    def count(batches):
+        counts = np.zeros((2, FEATURES), np.int64)
+        for whole in batches:
+            for batch in blocks(whole, "text"):
+                rows, cols = features(batch.column("text"))
+                toxic = batch.column("is_toxic").to_numpy(zero_copy_only=False)[rows]
+                counts += np.bincount(cols, minlength=FEATURES), np.bincount(cols[toxic], minlength=FEATURES)
+        some = np.flatnonzero(counts[0])
+        yield pa.record_batch({"feature": some.astype(np.int32), "n": counts[0, some], "n_toxic": counts[1, some]})
+
+    n_toxic, n = sizes[True], sizes[True] + sizes[False]
+    counts = texts.mapInArrow(count, "feature int, n long, n_toxic long").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).toArrow()
+    in_all, in_toxic = np.zeros(FEATURES), np.zeros(FEATURES)
+    for total, column in ((in_all, "n"), (in_toxic, "n_toxic")):
+        total[counts.column("feature").to_numpy()] = counts.column(column).to_numpy()
+    kept = telling(in_toxic, in_all, n_toxic, n)
+
+    def keep(batches):
+        for whole in batches:
+            for batch in blocks(whole, "text"):
+                rows, cols = features(batch.column("text"), kept)
+                edges = np.searchsorted(rows, np.arange(batch.num_rows + 1))
+                own = [cols[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+                yield pa.record_batch({"is_toxic": batch.column("is_toxic"), "doc_id": batch.column("doc_id"), "features": pa.array(own, pa.binary())})
+
+    found = texts.mapInArrow(keep, "is_toxic boolean, doc_id long, features binary").orderBy(F.desc("is_toxic"), "doc_id", "features").toArrow()
+    own = [np.frombuffer(x, np.int32) for x in found.column("features").to_pylist()]
+    rows = np.repeat(np.arange(n), [len(x) for x in own])
+    return fit(rows, np.concatenate(own), n_toxic, n, float(min(max(prior, 1e-4), 0.9)))
 
 
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float] | None) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from airshed.llm import bpe, jaccard, languages, licenses, mixing, quality, topk, toxicity, vectors
@@ -194,14 +195,26 @@ def test_texts_stay_if_no_language_is_known(spark):
     assert [r.doc_id for r in corpus_pipeline.drop_unknown_languages(spark, docs, "").collect()] == [1]
 
 
-def test_toxicity_learns_marked_words():
+def test_toxicity_is_learned_from_tables(spark):
     rng = np.random.default_rng(2)
-    clean = [" ".join(f"w{i}" for i in rng.integers(0, 500, 40)) for _ in range(400)]
-    toxic = [f"{t} nastyword" for t in clean[:60]]
-    weights, bias = toxicity.fit(pa.array(toxic, pa.large_string()), pa.array(clean[60:] + toxic[:20], pa.large_string()), 0.06)
-    rows, cols = toxicity.features(pa.array(["w1 w2 nastyword", "w1 w2", ""]), weights != 0)
-    scores = bias + np.bincount(rows, weights[cols], 3)
-    assert scores[0] > 0.85 > 0 > scores[1] and scores[2] < 0
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 500, 40)) for _ in range(1200)]
+    rows = [(i, f"{t} nastyword" if i % 15 == 0 else t, -1.0) for i, t in enumerate(texts)] + [(2000, None, 0.0), (2001, "", 0.0), (None, "w1 nastyword", 0.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxicity double")
+    marks = [(i, int(i % 15 == 0)) for i in range(1200)] + [(0, None), (None, 1), (5000, 1), (2000, 1)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    known = F.coalesce(F.col("doc_id") % 4 != 2, F.lit(True))
+    model = toxicity.train_toxicity(docs, labels, known)
+    scored = toxicity.score_toxicity(docs, model)
+    assert scored.columns == ["doc_id", "text", "toxicity"]
+    found = {r.doc_id: r.toxicity for r in scored.collect()}
+    assert len(found) == 1203 and all(0 <= score <= 1 for score in found.values())
+    assert [i for i, score in found.items() if score >= 0.7] == [*range(0, 1200, 15), None]
+    assert found[2000] == found[2001] < 0.5 and all(score < 0.5 for i, score in found.items() if i and i % 15)
+    assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+    for nothing in (labels.where("toxic = 0"), labels.limit(0)):
+        assert toxicity.train_toxicity(docs, nothing, known) is None
+    assert toxicity.train_toxicity(docs.limit(0), labels, known) is None
+    assert {r.toxicity for r in toxicity.score_toxicity(docs, None).collect()} == {0.0}
 
 
 def test_quality_of_odd_texts(spark, docs):
