@@ -97,14 +97,10 @@ def scan_files(landings: DataFrame, stations: DataFrame, first_month: int, last_
     latest = landings.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
     parts = path_parts(F.col("source_file"))
     ym = parts["path_year"] * 100 + parts["path_month"]
-    # The station set comes from the catalog, one row per station.
     chosen = stations.select(F.col("location_id").alias("path_location_id")).distinct()
-    return (
-        latest.where(is_data_file(F.col("source_file")) & ym.between(first_month, last_month))
-        .withColumn("path_location_id", parts["path_location_id"])
-        .join(F.broadcast(chosen), "path_location_id", "left_semi")
-        .select("source_file", "landed_at")
-    )
+    files = latest.where(is_data_file(F.col("source_file")) & ym.between(first_month, last_month))
+    files = files.withColumn("path_location_id", parts["path_location_id"])
+    return join_small(files, chosen, "path_location_id", "left_semi", name="scan-stations").select("source_file", "landed_at")
 
 
 def archive_scan(
