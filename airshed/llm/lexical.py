@@ -31,10 +31,10 @@ TEXT_BYTES = 1 << 20
 
 DOCUMENT_TILE = 1024
 ITEM_TILE = 512
-TERM_TILE = 2048  # at most 2**53 over the largest weight times the largest impact
 
-#: Impacts stay below 1,000,000 and weights below 1000 * ln(2**64), so the sums of a
-#: tile stay below 2**47.
+#: Impacts stay below 1,000,000 and weights below 1000 * ln(2**64), so the sums over so
+#: many terms stay below 2**47.
+TERM_TILE = 2048
 
 #: Matches that a task gathers before it drops those that no longer rank.
 GATHERED = 1 << 20
