@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airshed.llm.text import prepare
+from airshed.llm.text import prepare, tidy
 from airshed.session import shared_dir
 
 #: The split pattern of the rank files.
@@ -182,7 +182,7 @@ def common_words(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WO
     never sorted. Of those in the last class, a share is taken by their hash.
     """
     shared_dir(docs.sparkSession)
-    counts = docs.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(tidy(_count_words), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = counts.select("word", F.floor(F.log2("n") * 16).alias("class")).checkpoint()
     last, share = -1, 0.0
     for last, n in sorted(counts.groupBy("class").count().collect(), reverse=True):
@@ -230,7 +230,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WO
     """
     prepare(docs.sparkSession)
     docs = docs.drop("ids")
-    return docs.mapInArrow(_encoder(docs, ranks, most), T.StructType([*docs.schema.fields, T.StructField("ids", T.StringType())]))
+    return docs.mapInArrow(tidy(_encoder(docs, ranks, most)), T.StructType([*docs.schema.fields, T.StructField("ids", T.StringType())]))
 
 
 def decode_ids(ids: Iterable[str], ranks: dict[bytes, int]) -> Iterator[bytes]:
@@ -279,4 +279,4 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None, with_ids: bool =
     encode = _encoder(docs, ranks, COMMON_WORDS)
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     # One after the other in the same worker, so that the ids are not passed around.
-    return docs.mapInArrow(lambda batches: digest(encode(batches)), f"{schema}, ids string" if with_ids else schema)
+    return docs.mapInArrow(tidy(lambda batches: digest(encode(batches))), f"{schema}, ids string" if with_ids else schema)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.components import LINKS, grouped, summarise
 from airshed.llm.hashing import blocks, mix, shingle_hashes, text_bytes, word_hashes
-from airshed.llm.text import prepare
+from airshed.llm.text import prepare, tidy
 from airshed.operators.joins import join_small
 from airshed.session import shared_dir
 
@@ -176,7 +176,7 @@ def classify(docs: DataFrame, least: float = 0.8, recall: float = 0.999) -> Data
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     trees, depths = forest(least, recall)
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    sketches = keyed.mapInArrow(_sketch(trees * depths[0]), "doc_id long, text_key long, digest binary, size long, signature binary")
+    sketches = keyed.mapInArrow(tidy(_sketch(trees * depths[0])), "doc_id long, text_key long, digest binary, size long, signature binary")
     some = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     sketches = sketches.withColumn("digest", F.when(some, F.col("digest"))).checkpoint()
     classes = sketches.where("digest is not null").groupBy("digest").agg(
@@ -203,7 +203,7 @@ def classify(docs: DataFrame, least: float = 0.8, recall: float = 0.999) -> Data
     compared = reduce(DataFrame.union, [members.select("id") for _, _, members in steps]).distinct()
     compared = classes.join(compared, "id").select("digest", "id", "copies", "signature", F.col("kept.doc_id").alias("doc_id")).checkpoint()
     texts = join_small(docs, compared.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = texts.mapInArrow(_sets, "digest binary, shingles binary").dropDuplicates(["digest"])
+    sets = texts.mapInArrow(tidy(_sets), "digest binary, shingles binary").dropDuplicates(["digest"])
     sets = compared.drop("doc_id").join(sets, "digest").drop("digest").checkpoint()
     links = [
         members.join(sets, "id").groupBy("tree", "prefix", "first", "second").applyInArrow(_compare(trees, depth, longer, least), LINKS)

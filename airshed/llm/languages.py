@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.llm.hashing import IS_WORD, LOWER, blocks, text_bytes
-from airshed.llm.text import prepare
+from airshed.llm.text import prepare, tidy
 
 GRAM_BITS = 15
 SPAN = 48  # bytes
@@ -68,7 +68,7 @@ def train_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     out. The model has 2**GRAM_BITS rows whatever the size of the corpus."""
     prepare(docs.sparkSession)
     known = docs.where("text is not null and lang is not null").select("text", "lang")
-    counts = known.mapInArrow(_count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    counts = known.mapInArrow(tidy(_count), "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     langs = sorted(counts["lang"].unique())
     table = np.full((1 << GRAM_BITS, len(langs)), 0.5)
     for i, lang in enumerate(langs):
@@ -148,7 +148,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
                 ]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *(name for name, _ in added)])
 
-    return docs.mapInArrow(identify, T.StructType([*docs.schema.fields, *(T.StructField(*a) for a in added)]))
+    return docs.mapInArrow(tidy(identify), T.StructType([*docs.schema.fields, *(T.StructField(*a) for a in added)]))
 
 
 def learning_fold(doc_id: Column) -> Column:

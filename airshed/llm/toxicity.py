@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.hashing import blocks, text_bytes, word_hashes
-from airshed.llm.text import prepare
+from airshed.llm.text import prepare, tidy
 from airshed.session import shared_dir
 
 FEATURES = 1 << 20
@@ -130,7 +130,7 @@ def train_toxicity(
         yield pa.record_batch({"feature": some.astype(np.int32), "n": counts[0, some], "n_toxic": counts[1, some]})
 
     n_toxic, n = sizes[True], sizes[True] + sizes[False]
-    counts = texts.mapInArrow(count, "feature int, n long, n_toxic long").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).toArrow()
+    counts = texts.mapInArrow(tidy(count), "feature int, n long, n_toxic long").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).toArrow()
     in_all, in_toxic = np.zeros(FEATURES), np.zeros(FEATURES)
     for total, column in ((in_all, "n"), (in_toxic, "n_toxic")):
         total[counts.column("feature").to_numpy()] = counts.column(column).to_numpy()
@@ -144,7 +144,7 @@ def train_toxicity(
                 own = [cols[a:b].tobytes() for a, b in zip(edges, edges[1:])]
                 yield pa.record_batch({"is_toxic": batch.column("is_toxic"), "doc_id": batch.column("doc_id"), "features": pa.array(own, pa.binary())})
 
-    found = texts.mapInArrow(keep, "is_toxic boolean, doc_id long, features binary").orderBy(F.desc("is_toxic"), "doc_id", "features").toArrow()
+    found = texts.mapInArrow(tidy(keep), "is_toxic boolean, doc_id long, features binary").orderBy(F.desc("is_toxic"), "doc_id", "features").toArrow()
     own = [np.frombuffer(x, np.int32) for x in found.column("features").to_pylist()]
     rows = np.repeat(np.arange(n), [len(x) for x in own])
     return fit(rows, np.concatenate(own), n_toxic, n, float(min(max(prior, 1e-4), 0.9)))
@@ -171,7 +171,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float] | None) -> D
                 scores = _soft(bias + np.bincount(rows, weights[cols], batch.num_rows))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "toxicity"])
 
-    return docs.mapInArrow(score, docs.withColumn("toxicity", F.lit(0.0)).schema)
+    return docs.mapInArrow(tidy(score), docs.withColumn("toxicity", F.lit(0.0)).schema)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
