@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airshed.llm.text import prepare, tidy
+from airshed.llm.text import let, prepare, tidy
 from airshed.session import shared_dir
 
 #: The split pattern of the rank files.
@@ -63,11 +63,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in lines if line.strip())}
 
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` evaluated, and planned, once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 class HashedMap:
     """A map whose lookups take the same time at any size: an array of small
     maps, of which a checksum of the key picks one."""
@@ -86,7 +81,7 @@ def with_map(items: dict[str, int | str], value_type: str, use) -> Column:
     for key, value in items.items():
         table[zlib.crc32(key.encode()) % size][key] = value
     literal = F.from_json(F.lit(json.dumps(table, ensure_ascii=False)), f"array<map<string,{value_type}>>")
-    return _let(literal, lambda t: use(HashedMap(t, size)))
+    return let(literal, lambda t: use(HashedMap(t, size)))
 
 
 def encode_word(word: Column, ranks: HashedMap) -> Column:
@@ -98,10 +93,10 @@ def encode_word(word: Column, ranks: HashedMap) -> Column:
     """
 
     def state(parts: Column, found: Column) -> Column:
-        return _let(found, lambda f: F.struct(parts.alias("parts"), f.alias("ranks"), F.array_position(f, F.array_min(f)).cast("int").alias("at")))
+        return let(found, lambda f: F.struct(parts.alias("parts"), f.alias("ranks"), F.array_position(f, F.array_min(f)).cast("int").alias("at")))
 
     def merge(s: Column, _: Column) -> Column:
-        return F.when(s["at"].isNull(), s).otherwise(_let(F.concat(F.get(s["parts"], s["at"] - 1), F.get(s["parts"], s["at"])), lambda new: join(s, new)))
+        return F.when(s["at"].isNull(), s).otherwise(let(F.concat(F.get(s["parts"], s["at"] - 1), F.get(s["parts"], s["at"])), lambda new: join(s, new)))
 
     def join(s: Column, new: Column) -> Column:
         parts, found, at = s["parts"], s["ranks"], s["at"]

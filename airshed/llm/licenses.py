@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm.text import count_words
+from airshed.llm.text import count_words, let, running
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -124,29 +124,43 @@ HINTS = ["licens", "licenc", "ed under ", "available under", "for use under", "t
 def _intervals(text: Column, rule: Column) -> Column:
     """(label, priority, start, end) of each match of the rule: the text between
     matches and the matches themselves, laid end to end."""
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["between"])
-        end = begin + F.length(pair["found"])
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(begin.alias("start"), end.alias("end")))).alias("spans"))
 
     def place(found: Column) -> Column:
         between = F.slice(F.split(text, rule["pattern"], -1), 1, F.size(found))
-        return F.aggregate(F.arrays_zip(between.alias("between"), found.alias("found")), nothing, add, lambda s: s["spans"])
+        ends = running(F.zip_with(between, found, lambda b, f: F.length(b) + F.length(f)), "int", lambda a, b: a + b)
+        return F.zip_with(
+            ends,
+            found,
+            lambda end, f: F.struct(rule["label"].alias("label"), rule["priority"].alias("priority"), (end - F.length(f)).alias("start"), end.alias("end")),
+        )
 
-    found = F.filter(F.array(F.regexp_extract_all(text, rule["pattern"], F.lit(0))), lambda f: F.size(f) > 0)
-    return F.transform(
-        F.flatten(F.transform(found, place)),
-        lambda s: F.struct(rule["label"].alias("label"), rule["priority"].alias("priority"), s["start"].alias("start"), s["end"].alias("end")),
-    )
+    return F.flatten(F.transform(F.filter(F.array(F.regexp_extract_all(text, rule["pattern"], F.lit(0))), lambda f: F.size(f) > 0), place))
+
+
+def _outermost(found: Column) -> Column:
+    """The detections that lie inside no other of a higher priority, and inside no
+    longer one of the same, by start.
+
+    Sorted by start, the longer and more certain first, a detection can only lie inside
+    an earlier one. Of those, the one that reaches furthest decides, for each priority.
+    """
+    levels = sorted({r["priority"] for r in rules()})
+    # Orders by end, then by how early the start is.
+    reach = lambda d: F.shiftleft(d["end"].cast("long"), 31) - d["start"]
+    reaches = lambda d: let(reach(d), lambda r: F.array(*[F.when(d["priority"] >= p, r) for p in levels]))
+    furthest = lambda a, b: F.zip_with(a, b, lambda x, y: F.greatest(x, y))
+
+    def is_inside(d: Column, most: Column) -> Column:
+        level = F.array_position(F.array(*map(F.lit, levels)), d["priority"]).cast("int")
+        return F.coalesce(F.get(most, level) >= reach(d), F.lit(False)) | (F.get(most, level - 1) > reach(d))
 
+    def keep(d: Column) -> Column:
+        pairs = F.zip_with(d, running(F.transform(d, reaches), "array<bigint>", furthest), lambda x, most: F.when(~is_inside(x, most), x))
+        return F.filter(pairs, lambda x: x.isNotNull())
 
-def _contained(x: Column, y: Column) -> Column:
-    """Detection ``x`` lies inside ``y``, which is at least as certain."""
-    inside = (y["start"] <= x["start"]) & (x["end"] <= y["end"])
-    longer = y["end"] - y["start"] > x["end"] - x["start"]
-    return inside & ((y["priority"] > x["priority"]) | ((y["priority"] == x["priority"]) & longer))
+    order = lambda d: F.struct(d["start"].alias("start"), (-d["end"]).alias("back"), (-d["priority"]).alias("less"), d["label"].alias("label"))
+    restore = lambda d: F.struct(d["label"].alias("label"), (-d["less"]).alias("priority"), d["start"].alias("start"), (-d["back"]).alias("end"))
+    return let(F.transform(F.array_sort(F.transform(found, order)), restore), keep)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -176,7 +190,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         .withColumn("places", F.regexp_extract_all("low", F.lit(phrase), F.lit(0)))
         .withColumn("likely", F.when(F.col("low") != "", F.filter(table, lambda r: F.contains(F.col("low"), r["keyword"]))).otherwise(F.array()))
         .withColumn("found", F.flatten(F.transform("likely", lambda r: _intervals(F.col("low"), r))))
-        .withColumn("detections", F.filter("found", lambda x: ~F.exists("found", lambda y: _contained(x, y))))
+        .withColumn("detections", _outermost(F.col("found")))
         .select(
             "doc_id",
             "n_words",

@@ -15,6 +15,9 @@ from airshed.session import ship_package
 #: take any amount of memory.
 BATCH_BYTES = "4m"
 
+#: Values of an array that are added up together.
+RUNNING_BLOCK = 256
+
 
 def prepare(spark: SparkSession) -> None:
     """Lets Python workers run the corpus operators, in bounded memory."""
@@ -41,3 +44,30 @@ def count_words(text: Column, gap: str) -> Column:
     separates. A null has none. Splitting is several times faster than counting
     matches of a negated character class."""
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), gap, -1), "")).cast("long")
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated, and planned, once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, kind: str, add: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values``, of SQL type ``kind``, what it and all before it add up to.
+
+    ``add`` is associative, and null if its first argument is. Blocks are added up on
+    their own first, as appending to one long array would copy it every time.
+    """
+
+    def scan(part: Column) -> Column:
+        more = lambda done, x: F.concat(done, F.array(F.coalesce(add(F.get(done, F.size(done) - 1), x), x)))
+        return F.aggregate(part, F.array().cast(f"array<{kind}>"), more)
+
+    def carry(blocks: Column) -> Column:
+        sums = scan(F.transform(blocks, lambda b: F.get(b, F.size(b) - 1)))
+        return let(sums, lambda s: F.flatten(F.transform(blocks, lambda b, i: let(F.get(s, i - 1), lambda before: F.transform(b, lambda x: F.coalesce(add(before, x), x))))))
+
+    def split(v: Column) -> Column:
+        begins = F.sequence(F.lit(0), F.greatest(F.size(v), F.lit(1)) - 1, F.lit(RUNNING_BLOCK))
+        return let(F.transform(begins, lambda i: scan(F.slice(v, i + 1, F.lit(RUNNING_BLOCK)))), carry)
+
+    return let(values, split)
