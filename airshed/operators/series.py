@@ -72,10 +72,10 @@ def interpolate(df: DataFrame, keys, order: str, cols: list[str]) -> DataFrame:
     df = df.withColumn(pos, F.row_number().over(Window.partitionBy(*k).orderBy(order)))
     back = Window.partitionBy(*k).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, 0)
     ahead = Window.partitionBy(*k).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    for c in cols:
-        known = F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v")))
-        df = df.withColumn(f"_prev_{c}", F.last(known, ignorenulls=True).over(back))
-        df = df.withColumn(f"_next_{c}", F.last(known, ignorenulls=True).over(ahead))
+    known = {c: F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v"))) for c in cols}
+    # All columns share one pass, and so one sort, in each direction.
+    for name, side in (("prev", back), ("next", ahead)):
+        df = df.withColumns({f"_{name}_{c}": F.last(known[c], ignorenulls=True).over(side) for c in cols})
     out = []
     for c in cols:
         prev, nxt = F.col(f"_prev_{c}"), F.col(f"_next_{c}")

@@ -186,3 +186,13 @@ def test_export_round_trip(spark):
     assert list(parsed) == [(dt.datetime(2024, 1, 1) + dt.timedelta(hours=h)).strftime("%Y-%m-%d %H:%M:%S") for h in range(1, 25)]
     assert parsed["2024-01-01 01:00:00"] == [51, "Good"] and parsed["2024-01-01 05:00:00"] == [55, None]
     assert not math.isnan(len(parsed))
+
+
+def test_filling_many_columns_sorts_once_per_direction(spark):
+    cols = [f"c{i}" for i in range(6)]
+    rows = [(1, 0, 1.0), (1, 1, None), (1, 2, 3.0), (1, 3, None)]
+    df = spark.createDataFrame(rows, "k long, t int, v double").select("k", "t", *[(F.col("v") * i).alias(c) for i, c in enumerate(cols)])
+    filled = series.interpolate(df, "k", "t", cols)
+    assert [r["c2"] for r in filled.orderBy("t").collect()] == [2.0, 4.0, 6.0, 6.0]
+    plan = filled._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window") <= 3
