@@ -196,3 +196,17 @@ def test_filling_many_columns_sorts_once_per_direction(spark):
     assert [r["c2"] for r in filled.orderBy("t").collect()] == [2.0, 4.0, 6.0, 6.0]
     plan = filled._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Window") <= 3
+
+
+def _steps(df):
+    """Names of the physical plan's steps from the result down."""
+    return [line.strip(" +-:*").split("(")[0].split(" ")[0] for line in df._jdf.queryExecution().sparkPlan().toString().splitlines()]
+
+
+def test_hourly_rows_are_made_once_for_names_and_result(spark):
+    # Readings made up for this test.
+    columns = "location_id long, sensors_id long, location string, datetime string, lat double, lon double, parameter string, value double, source_file string"
+    rows = [(1, 10, name, f"2024-01-01T{hour:02}:00:00-08:00", 37.5, -122.0, "pm25", 5.0, "f") for name in ("A", "B") for hour in (1, 2)]
+    hourly = cleaning.hourly_readings(spark.createDataFrame(rows, columns))
+    assert {(r["name_before"], r["location"]) for r in hourly.collect()} == {("A", "A")}
+    assert "Window" not in _steps(hourly)
