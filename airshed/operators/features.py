@@ -131,32 +131,15 @@ def feature_table(near: DataFrame) -> DataFrame:
 def fit_scaler(features: DataFrame, channels=config.CHANNELS) -> DataFrame:
     """Mean and population standard deviation per channel over its non-null
     values. A constant channel, or one with no values, gets scale 1."""
-    aggs = []
-    for c in channels:
-        aggs += [
-            F.count(c).alias(f"n__{c}"),
-            F.avg(c).alias(f"mean__{c}"),
-            F.stddev_pop(c).alias(f"sd__{c}"),
-            F.min(c).alias(f"min__{c}"),
-            F.max(c).alias(f"max__{c}"),
-        ]
-    stats = features.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(f"mean__{c}").alias("mean"),
-                F.when(
-                    F.col(f"min__{c}").isNull() | (F.col(f"min__{c}") == F.col(f"max__{c}")), F.lit(1.0)
-                )
-                .otherwise(F.col(f"sd__{c}"))
-                .alias("scale"),
-                F.col(f"n__{c}").alias("n"),
-            )
-            for c in channels
-        ]
+    each = features.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).alias("v")) for i, c in enumerate(channels)])))
+    stats = each.groupBy("i").agg(
+        F.avg("v").alias("mean"), F.stddev_pop("v").alias("sd"), F.min("v").alias("lo"), F.max("v").alias("hi"), F.count("v").alias("n")
+    )
+    names = features.sparkSession.createDataFrame(list(enumerate(channels)), "i int, column string")
+    constant = F.col("lo").isNull() | (F.col("lo") == F.col("hi"))
+    return F.broadcast(names).join(stats, "i", "left").select(
+        "column", "mean", F.when(constant, F.lit(1.0)).otherwise(F.col("sd")).alias("scale"), F.coalesce("n", F.lit(0)).alias("n")
     )
-    return stats.select(F.inline(rows))
 
 
 def scaler_values(scaler: DataFrame) -> dict[str, tuple[float | None, float]]:

@@ -3,8 +3,8 @@
 
 Stages run in order and each boundary is a written table in the job's
 folder, replacing the previous run: the station list, the staged archive
-rows, the hourly readings, the hourly weather, the feature table, the
-scaler and the windows. Later stages read the written tables, so a lost
+rows, the hourly readings, the hourly weather, the readings with their weather,
+the feature table, the scaler and the windows. Later stages read the written tables, so a lost
 executor re-runs one stage, and averaged coordinates are fixed once.
 """
 
@@ -117,7 +117,8 @@ class PrepareRun:
 
     @cached_property
     def with_weather(self) -> DataFrame:
-        return features.readings_with_weather(self.hourly, self.matches, self.weather)
+        """Hourly rows with their weather (written; coverage and features both read it)."""
+        return save_table(features.readings_with_weather(self.hourly, self.matches, self.weather), self._out("readings_with_weather"))
 
     @cached_property
     def coverage(self) -> DataFrame:

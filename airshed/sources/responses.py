@@ -56,6 +56,12 @@ def _latest_per(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def _spread(responses: DataFrame) -> DataFrame:
+    """The responses dealt out over all cores: a body holds months of hours, so few
+    rows, which may lie in one file, are much work to parse."""
+    return responses.repartition(4 * responses.sparkSession.sparkContext.defaultParallelism, "response_id")
+
+
 def _explode_hourly(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per element of the hourly arrays, with its 0-based position."""
     zipped = F.arrays_zip(
@@ -87,7 +93,7 @@ WEATHER_COLUMNS = WEATHER_KEY + ["w_elevation", *config.WEATHER_VARS]
 def archive_weather_hours(responses: DataFrame) -> DataFrame:
     """Every hour of every parseable archive response, with the fetch time,
     response id and array position that decide which one wins."""
-    archive = parse_weather(responses.where(F.col("feed") == "archive"))
+    archive = parse_weather(_spread(responses.where(F.col("feed") == "archive")))
     return _explode_hourly(archive, ["response_id", "fetched_at"])
 
 

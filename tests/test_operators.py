@@ -203,6 +203,13 @@ def _steps(df):
     return [line.strip(" +-:*").split("(")[0].split(" ")[0] for line in df._jdf.queryExecution().sparkPlan().toString().splitlines()]
 
 
+def test_weather_bodies_in_one_file_are_dealt_out_before_parsing(spark):
+    from airshed.sources import responses
+
+    rows = spark.createDataFrame([(1, "archive", "{}")], "response_id long, feed string, body string").withColumn("fetched_at", F.current_timestamp())
+    assert "Exchange" in _steps(responses.archive_weather_hours(rows.coalesce(1)))
+
+
 def test_hourly_rows_are_made_once_for_names_and_result(spark):
     # Readings made up for this test.
     columns = "location_id long, sensors_id long, location string, datetime string, lat double, lon double, parameter string, value double, source_file string"
