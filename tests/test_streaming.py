@@ -233,3 +233,17 @@ def test_a_request_waits_for_responses_until_its_deadline(spark, data_dir, tmp_p
     assert given_up not in status()
     job.expire(start + dt.timedelta(minutes=10))
     assert status() == {-5: "not_found", served: "ok", given_up: "no_pollution"} and job.forecasts().count() == 24
+
+
+def test_a_batch_rewrites_only_the_months_of_its_files(spark, tmp_path):
+    job = ReadingsStream(spark, str(tmp_path / "store"), n_buckets=4, hourly=True, quality=True)
+    march = [_row(1, 0, 5.0, "f1", _t(2)), _row(1, 0, 5.0, "f2", _t(2))]
+    april = [(*row[:3], "2024-04-01T08:00:00-07:00", *row[4:9], "f3", _t(30)) for row in march[:1]]
+    job.handle(spark.createDataFrame(march, SCHEMA), 0)
+    before = job.store.contents()["tables"]
+    job.handle(spark.createDataFrame(april, SCHEMA), 1)
+    after = job.store.contents()["tables"]
+    for table in ("current", "hourly", "quality"):
+        assert after[table]["buckets"].keys() == {"202403", "202404"}
+        assert after[table]["buckets"]["202403"] == before[table]["buckets"]["202403"]
+    assert _same(job.quality(), reports.data_quality_report(spark.createDataFrame(march + april, SCHEMA)))
