@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from airshed.operators import cleaning, features, series, spatial, windows
+from airshed.operators import cleaning, features, reports, series, spatial, windows
 from airshed.plans.serve import export_forecast, parse_export
 
 
@@ -217,3 +217,14 @@ def test_hourly_rows_are_made_once_for_names_and_result(spark):
     hourly = cleaning.hourly_readings(spark.createDataFrame(rows, columns))
     assert {(r["name_before"], r["location"]) for r in hourly.collect()} == {("A", "A")}
     assert "Window" not in _steps(hourly)
+
+
+def test_corrections_shuffle_only_files_that_landed_again(spark, tmp_path):
+    schema = "source_file string, sensors_id long, datetime string, value double, landed_at timestamp"
+    first, again = dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)
+    rows = [("a", 1, "t", 5.0, first), ("a", 1, "t", 6.0, again), ("a", 2, "t", 1.0, first), ("b", 1, "t", 7.0, first)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "readings"))
+    found = reports.superseded_corrections(spark.read.parquet(str(tmp_path / "readings")))
+    assert {tuple(r) for r in found.collect()} == {("a", 1, "t", 5.0, 6.0, True), ("a", 2, "t", 1.0, None, True)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "strategy=broadcast" in plan
