@@ -65,6 +65,14 @@ def test_near_stations_are_compared_over_shared_hours(spark):
     assert r.correlation == pytest.approx(1.0) and 2 < r.distance_mi < 2.1
 
 
+def test_stations_with_equal_values_have_no_correlation(spark):
+    stations = spark.createDataFrame([(1, 37.5, -122.0), (2, 37.53, -122.0)], "location_id long, lat double, lon double")
+    hours = [(s, _at(h), 0.1 if s == 1 else float(h)) for s in (1, 2) for h in range(3)]
+    hourly = spark.createDataFrame(hours, "location_id long, datetime timestamp_ntz, value double")
+    (r,) = agreement.station_pair_agreement(hourly, stations).collect()
+    assert (r.n_hours, r.mean_b, r.correlation) == (3, 1.0, None)
+
+
 @pytest.mark.parametrize("kind", ["linear", "lstm"])
 def test_saved_models_of_either_kind_answer_requests(spark, kind):
     settings = recurrent.Settings((2,), (0.0,), 1e-3)
