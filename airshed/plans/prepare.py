@@ -94,7 +94,7 @@ class PrepareRun:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return archive.stage_readings(self.scanned, self.status, self._out("staged"))
+        return archive.stage_readings(self.table("readings"), self.status, self._out("staged"), self.scan_files)
 
     @cached_property
     def hourly(self) -> DataFrame:

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from airshed.sources import archive
 
 
@@ -13,3 +15,8 @@ def test_rows_are_staged_with_the_station_of_their_file(spark, tmp_path):
     staged = archive.stage_readings(rows, status, str(tmp_path / "staged"))
     assert sorted(r.location_id for r in staged.collect()) == [1, 1, 9]
     assert staged.columns == archive.READING_COLUMNS
+    # Only the landings that are listed, each row once.
+    files = rows.select("source_file", "landed_at").distinct()
+    later = rows.withColumn("landed_at", rows.landed_at + F.expr("interval 1 day"))
+    staged = archive.stage_readings(rows.union(later), status, str(tmp_path / "listed"), files)
+    assert sorted(r.location_id for r in staged.collect()) == [1, 1, 9]
