@@ -1,6 +1,7 @@
 """Audits and comparisons on small made-up tables."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -73,6 +74,26 @@ def test_stations_with_equal_values_have_no_correlation(spark):
     assert (r.n_hours, r.mean_b, r.correlation) == (3, 1.0, None)
 
 
+def test_provider_is_compared_with_each_near_station_that_measured(spark):
+    stations = spark.createDataFrame([(1, 37.5, -122.0), (2, 37.53, -122.0), (3, 37.6, -122.0)], "location_id long, lat double, lon double")
+    hourly = spark.createDataFrame(
+        [(1, _at(h), float(h)) for h in range(100)] + [(2, _at(40), 7.0), (3, _at(40), 7.0)],
+        "location_id long, datetime timestamp_ntz, value double",
+    )
+    # Requests "a" and "b" cover 48 hours each, "c" no whole hour, "d" none that a station measured.
+    slots = [("a", _at(h), h + 1.0) for h in range(48)] + [("b", _at(h), None if h == 40 else h - 1.0) for h in range(30, 78)]
+    slots += [("c", _at(40.5), 1.0), ("d", _at(500), 1.0)]
+    points = spark.createDataFrame([(r, 37.51, -122.0) for r in "aabcd"], "request_id string, lat double, lon double")
+    slots = spark.createDataFrame(slots, "request_id string, time timestamp_ntz, pm25 double")
+    got = {r.location_id: tuple(r)[1:] for r in agreement.provider_vs_sensors(slots, points, hourly, stations).collect()}
+    hours = [*range(48), *(h for h in range(30, 78) if h != 40)]
+    mean = sum(hours) / 95
+    assert got == {1: (95, 2, pytest.approx(mean + 1 / 95), pytest.approx(mean), pytest.approx(1.0)), 2: (1, 1, 41.0, 7.0, 34.0)}
+    # The pairs are summed up where they meet: nothing is dealt out by station and request.
+    plan = agreement.provider_vs_sensors(slots, points, hourly, stations)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(location_id#\d+L?, request_id", plan)
+
+
 @pytest.mark.parametrize("kind", ["linear", "lstm"])
 def test_saved_models_of_either_kind_answer_requests(spark, kind):
     settings = recurrent.Settings((2,), (0.0,), 1e-3)
