@@ -17,6 +17,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import materialize
 from airshed.plans.serve import REQUEST, ServeRun, geocode
 from airshed.session import run_id
 from airshed.sources import responses
@@ -79,9 +80,8 @@ class ForecastStream:
         """Take up the ``arrivals`` of one micro-batch and answer what need not wait."""
         now = now or _dt.datetime.now(_dt.timezone.utc)
         batch = batch.persist()
-        state = None
         try:
-            state = self._state(batch, now).persist()
+            state = materialize(self._state(batch, now), "requests")
             is_request = F.col("requested_at").isNotNull()
             due = F.col("deadline") <= F.lit(now)
             ready = state.where(is_request & (due | (F.col("pollution") & F.col("weather"))))
@@ -99,8 +99,6 @@ class ForecastStream:
             self.store.remove_unused(keep=2)
         finally:
             batch.unpersist()
-            if state is not None:
-                state.unpersist()
 
     def _state(self, batch: DataFrame, now: _dt.datetime) -> DataFrame:
         """What waits after a batch: one row for each request that is not answered yet."""

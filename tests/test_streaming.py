@@ -12,7 +12,7 @@ from airshed.plans.serve import ServeRun
 from airshed.streaming.forecasts import ForecastStream, arrivals
 from airshed.streaming.readings import ReadingsStream
 from airshed.sources.snapshots import Snapshots
-from airshed.streaming.tables import ORIGIN, read_landing
+from airshed.streaming.tables import ORIGIN, read_landing, run_available
 from airshed.streaming.weather import WeatherStream
 
 SCHEMA = (
@@ -247,3 +247,19 @@ def test_a_batch_rewrites_only_the_months_of_its_files(spark, tmp_path):
         assert after[table]["buckets"].keys() == {"202403", "202404"}
         assert after[table]["buckets"]["202403"] == before[table]["buckets"]["202403"]
     assert _same(job.quality(), reports.data_quality_report(spark.createDataFrame(march + april, SCHEMA)))
+
+
+def test_batches_shuffle_by_their_size(spark, tmp_path):
+    """A small batch is not dealt out over all shuffle partitions, and the stream's own setting returns."""
+    spark.range(8).write.parquet(str(tmp_path / "in"))
+    seen = []
+
+    def handle(batch, batch_id):
+        counts = batch.groupBy("id").count()
+        counts.write.parquet(str(tmp_path / f"out{batch_id}"))
+        seen.append((batch.sparkSession.conf.get("spark.sql.adaptive.enabled"), counts._jdf.queryExecution().executedPlan().toString()))
+
+    run_available(read_landing(spark, str(tmp_path / "in"), "id long"), handle, str(tmp_path / "checkpoint"))
+    assert [adaptive for adaptive, _ in seen] == ["true"]
+    assert "AdaptiveSparkPlan" in seen[0][1]
+    assert spark.read.parquet(str(tmp_path / "out0")).count() == 8
